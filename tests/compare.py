@@ -22,6 +22,8 @@ def _norm(v, places: int):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dt.date):
+        return dt.datetime.combine(v, dt.time())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if hasattr(v, "tolist"):
