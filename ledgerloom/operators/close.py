@@ -15,6 +15,7 @@ from ledgerloom.config import DEFAULT, CloseConfig
 from ledgerloom.functions.expressions import GROUP_MONEY, MONEY, RATE, group_money, money
 from ledgerloom.operators import dimensions as dims
 from ledgerloom.operators import ledger
+from ledgerloom.session import materialize
 
 CLOSE_ROW_COLUMNS = (
     "entity",
@@ -336,40 +337,57 @@ def net_profit(lines: DataFrame, tax: DataFrame, cfg: CloseConfig = DEFAULT) ->
 
 
 class Close:
-    """The close of one set of tables, with each stage available as a DataFrame."""
+    """The close of one set of tables, with each stage available as a DataFrame.
+
+    Each stage is built once and the same DataFrame is handed to every later stage.
+    The line-grain aggregate, which the tax, reserve, net-profit and balance
+    branches all read, is materialised once (it is bounded by entities x periods x
+    lines), so the ledger is scanned and shuffled once per close, not once per branch.
+    """
 
     def __init__(self, tables, cfg: CloseConfig = DEFAULT):
         self.t = tables
         self.cfg = cfg
+        self._stages: dict[str, DataFrame] = {}
+
+    def _stage(self, name: str, build) -> DataFrame:
+        if name not in self._stages:
+            self._stages[name] = build()
+        return self._stages[name]
 
     def translated(self) -> DataFrame:
         t = self.t
-        return translated_balances(t.ledger_entries, t.account_map, t.line_catalogue, t.entity_register, t.fx_rates, self.cfg)
+        return self._stage("translated", lambda: translated_balances(
+            t.ledger_entries, t.account_map, t.line_catalogue, t.entity_register, t.fx_rates, self.cfg))
 
     def descriptive(self) -> DataFrame:
         t = self.t
-        return descriptive_translated(
-            t.descriptive_entries, t.account_map, t.line_catalogue, t.entity_register, t.fx_rates, self.cfg
-        )
+        return self._stage("descriptive", lambda: descriptive_translated(
+            t.descriptive_entries, t.account_map, t.line_catalogue, t.entity_register, t.fx_rates, self.cfg))
 
     def accruals(self) -> DataFrame:
         t = self.t
-        return accrual_balances(t.accrual_overlay, t.account_map, t.line_catalogue, t.entity_register, t.fx_rates, self.cfg)
+        return self._stage("accruals", lambda: accrual_balances(
+            t.accrual_overlay, t.account_map, t.line_catalogue, t.entity_register, t.fx_rates, self.cfg))
 
     def lines(self) -> DataFrame:
-        return line_grain(close_rows(self.translated(), self.descriptive(), self.accruals()))
+        return self._stage(
+            "lines", lambda: materialize(line_grain(close_rows(self.translated(), self.descriptive(), self.accruals())))
+        )
 
     def tax(self) -> DataFrame:
-        return computed_tax(self.lines(), self.t.tax_rates, self.cfg)
+        return self._stage("tax", lambda: computed_tax(self.lines(), self.t.tax_rates, self.cfg))
 
     def reserve(self) -> DataFrame:
-        return translation_reserve(self.lines(), self.cfg)
+        return self._stage("reserve", lambda: translation_reserve(self.lines(), self.cfg))
 
     def net_profit(self) -> DataFrame:
-        return net_profit(self.lines(), self.tax(), self.cfg)
+        return self._stage("net_profit", lambda: net_profit(self.lines(), self.tax(), self.cfg))
 
     def trial_balance(self) -> DataFrame:
-        return entity_trial_balance(self.lines(), self.tax(), self.reserve(), self.t.line_catalogue, self.t.entity_register, self.cfg)
+        return self._stage("trial_balance", lambda: entity_trial_balance(
+            self.lines(), self.tax(), self.reserve(), self.t.line_catalogue, self.t.entity_register, self.cfg,
+            np=self.net_profit()))
 
 
 def entity_trial_balance(
@@ -379,11 +397,13 @@ def entity_trial_balance(
     catalogue: DataFrame,
     entities: DataFrame,
     cfg: CloseConfig = DEFAULT,
+    np: DataFrame | None = None,
 ) -> DataFrame:
     """The central fact: per (entity, period, line) in local and group currency,
     presentation signs. Line balances + tax journal + posted reserve + net profit,
     re-summed. The NULL line (unmapped balances) is kept with no statement type."""
-    np = net_profit(lines, tax, cfg)
+    if np is None:
+        np = net_profit(lines, tax, cfg)
     parts = [
         lines.select("entity", "period", "line_code", money("amount_local").alias("amount_local"),
                      group_money("amount_group").alias("amount_group")),

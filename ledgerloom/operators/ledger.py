@@ -32,8 +32,19 @@ def clean_ledger(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
     Only ``columns`` travel through the de-duplicating shuffle, which is keyed on
     (entity, entry_no) and therefore evenly spread even when one account is hot.
     """
-    wanted = list(dict.fromkeys([*LEDGER_KEY, *columns]))
-    return entries.filter(~is_reversed("reversed")).select(*wanted).dropDuplicates(list(LEDGER_KEY))
+    return dedupe_entries(entries.filter(~is_reversed("reversed")), columns)
+
+
+def dedupe_entries(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per (entity, entry_no): the greatest copy of ``columns``.
+
+    Copies are identical, so any copy serves; taking the greatest keeps the choice
+    deterministic, which lets Spark reuse this shuffle wherever the same ledger feeds
+    several branches of one plan (a ``first()``-based de-duplication would not).
+    """
+    rest = [c for c in dict.fromkeys(columns) if c not in LEDGER_KEY]
+    picked = entries.groupBy(*LEDGER_KEY).agg(F.max(F.struct(*rest)).alias("_copy"))
+    return picked.select(*LEDGER_KEY, *[F.col(f"_copy.{c}").alias(c) for c in rest])
 
 
 def last_month(df: DataFrame, date_col: str) -> Column:

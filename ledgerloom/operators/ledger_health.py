@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import money, period_of
-from ledgerloom.operators.ledger import LEDGER_KEY
+from ledgerloom.operators.ledger import dedupe_entries
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -36,7 +36,7 @@ def late_postings(entries: DataFrame, grace_days: int = 5) -> DataFrame:
     Late means loaded after the end of the day ``grace_days`` after the month's last
     day. Repeated deliveries count once; reversed entries count too.
     """
-    once = entries.select(*LEDGER_KEY, "posting_date", "amount", "loaded_at").dropDuplicates(list(LEDGER_KEY))
+    once = dedupe_entries(entries, ["posting_date", "amount", "loaded_at"])
     cutoff = F.to_timestamp(F.date_add(F.last_day("posting_date"), grace_days + 1))
     late = once.filter(F.col("loaded_at") >= cutoff)
     return late.groupBy("entity", period_of("posting_date").alias("period")).agg(

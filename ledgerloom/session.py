@@ -39,3 +39,18 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def materialize(df):
+    """Compute a small intermediate once and cut its lineage.
+
+    With ``spark.checkpoint.dir`` set (shared storage on a cluster) the frame is
+    checkpointed there, so a lost executor costs a re-read, not a recomputation of the
+    ledger; without it the frame is cached in executor memory.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None):
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        return df.checkpoint(eager=True)
+    return df.cache()

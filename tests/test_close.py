@@ -3,11 +3,14 @@ cross-join form, on the sf0.01 tables."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from ledgerloom.plans import close_queries as q
 from ledgerloom.plans import close_sql as sql
 from tests.compare import assert_same
+from tests.conftest import data_root, duck_for
 
 CASES = [
     (q.translated_balances, sql.TRANSLATED_BALANCES_SQL),
@@ -33,3 +36,38 @@ CASES = [
 @pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf_dir, duck, job, reference):
     assert_same(job(spark, sf_dir), duck.sql(reference))
+
+
+@pytest.fixture(scope="module")
+def odd_duck():
+    con = duck_for(os.path.join(data_root(), "odd"))
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
+def test_odd_rows_match_reference_sql(spark, odd_duck, job, reference):
+    assert_same(job(spark, os.path.join(data_root(), "odd")), odd_duck.sql(reference))
+
+
+def test_balance_sheet_gap_is_the_unmapped_share(spark, sf_dir):
+    """Equity and liabilities exceed assets by exactly the unmapped group balance,
+    which the posted translation reserve absorbs; with everything mapped the sheet
+    balances. Entity-periods with a missing rate are left out (their group amounts
+    are NULL by design)."""
+    from pyspark.sql import functions as F
+
+    from ledgerloom.operators.close import Close
+    from ledgerloom.sources.tables import Tables
+
+    close = Close(Tables(spark, sf_dir))
+    missing = close.translated().filter(F.col("amount_group").isNull()).select("entity", "period").distinct()
+    bs = q.entity_balance_sheet(spark, sf_dir).join(missing, ["entity", "period"], "left_anti")
+    sides = bs.groupBy("entity", "period").agg(
+        F.sum(F.when(F.col("category_l1") == "ASSETS", F.col("amount_group")).otherwise(0)).alias("assets"),
+        F.sum(F.when(F.col("category_l1") == "EQUITY AND LIABILITIES", F.col("amount_group")).otherwise(0)).alias("el"),
+    )
+    checked = sides.join(close.reserve().filter("posted"), ["entity", "period"])
+    assert checked.count() > 0
+    gap = F.col("el") - F.col("assets") - F.col("unmapped_group")
+    assert checked.filter(F.abs(gap) > 0.05).count() == 0
