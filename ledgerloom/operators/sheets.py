@@ -107,15 +107,15 @@ def tb_rows(cells: DataFrame, headers: DataFrame) -> DataFrame:
     return rows.join(has_accrual, ["path", "sheet"], "left")
 
 
-def tb_sheet_balances(cells: DataFrame) -> DataFrame:
-    """Year-to-date balance per (path, entity, period, source code, normalised
-    description) from every 'TB <entity>' sheet.
+def tb_sheet_lines(cells: DataFrame) -> DataFrame:
+    """Account rows of every 'TB <entity>' sheet, one per sheet row.
 
     Rows with a blank description, or one starting with 'total' or 'period', and rows
     with no amount are skipped. balance = the amount cell, else debit - credit (a
     missing side is 0); a row with only a netted figure counts 0 on sheets that have
-    an accrual column and the netted figure otherwise. Repeats of (code, description)
-    within a sheet are summed.
+    an accrual column and the netted figure otherwise.
+    Returns (path, entity, period, row, source_code, description, norm_description,
+    balance); description is the trimmed text as written.
     """
     rows = tb_rows(cells, tb_headers(cells))
     desc = F.trim(F.col("description"))
@@ -139,19 +139,33 @@ def tb_sheet_balances(cells: DataFrame) -> DataFrame:
         .otherwise(F.col("netted"))
     )
     code = F.trim(F.col("code_text"))
-    kept = rows.filter(keep & has_amount).select(
+    return rows.filter(keep & has_amount).select(
         "path",
         F.substring(F.col("sheet"), 4, 1000).alias("entity"),
         "period",
+        "row",
         F.when(code == "", F.lit(None)).otherwise(code).alias("source_code"),
+        desc.alias("description"),
         norm_text("description").alias("norm_description"),
         balance.alias("balance"),
     )
-    return kept.groupBy("path", "entity", "period", "source_code", "norm_description").agg(
+
+
+def tb_sheet_balances(cells: DataFrame) -> DataFrame:
+    """Year-to-date balance per (path, entity, period, source code, normalised
+    description) from every 'TB <entity>' sheet; repeats within a sheet are summed."""
+    return tb_sheet_lines(cells).groupBy("path", "entity", "period", "source_code", "norm_description").agg(
         money(F.sum("balance")).alias("ytd_local")
     )
 
 
+def tb_sheets_loaded(cells: DataFrame) -> DataFrame:
+    """(entity, period) of every trial-balance sheet present in the packs."""
+    return cells.filter(F.col("sheet").startswith("TB ")).select(
+        F.substring(F.col("sheet"), 4, 1000).alias("entity"), "period"
+    ).distinct()
+
+
 def fx_rate_intake(cells: DataFrame, cfg: CloseConfig = DEFAULT, header_rows: int = 12) -> DataFrame:
     """Closing and average rates per (period, currency) from each pack's 'Rates' sheet.
 
