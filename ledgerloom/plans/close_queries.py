@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import consolidation as cons
 from ledgerloom.operators import dimensions as dims
-from ledgerloom.operators import ledger, reports
+from ledgerloom.operators import ledger, reports, restatement
 from ledgerloom.operators.close import Close
 from ledgerloom.sources.tables import Tables
 
@@ -63,6 +63,16 @@ def entity_trial_balance(spark: SparkSession, folder: str) -> DataFrame:
     return _close(spark, folder).trial_balance()
 
 
+def restated_close(spark: SparkSession, folder: str, since: str | None = None) -> DataFrame:
+    """Entity trial balance rebuilt from the earliest month touched by entries loaded
+    since the last close (by default, the latest extract's month), to replace those
+    periods of the published mart."""
+    t = Tables(spark, folder)
+    cutoff = restatement.latest_extract_start(t.ledger_entries) if since is None else F.to_timestamp(F.lit(since))
+    affected = restatement.earliest_affected_period(t.ledger_entries, cutoff)
+    return restatement.restated_rows(Close(t).trial_balance(), affected)
+
+
 def account_trial_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Debit-positive trial balance per entity, period and account."""
     t = Tables(spark, folder)
