@@ -65,3 +65,20 @@ def one_month_load(spark: SparkSession, folder: str, period: str | None = None)
     )
     moves = intake.month_load(sheets.tb_sheet_lines(cells), t.ledger_entries, month)
     return intake.to_ledger_entries(moves, t.ledger_entries, t.ledger_entries, user="MONTH_LOAD")
+
+
+def accruals_from_cells(cells: DataFrame, ledger: DataFrame, chart: DataFrame) -> DataFrame:
+    """Monthly accrual movements from the accrual columns of the given cell table,
+    with account codes matched to the ledger intake's decisions."""
+    lines = materialize(intake.intake_lines(sheets.tb_sheet_lines(cells)))
+    assignments = materialize(
+        intake.resolve_codes(intake.observed_accounts(lines), intake.build_codebook(ledger, chart))
+    )
+    accrual_rows = materialize(intake.resolve_accrual_codes(intake.accrual_lines(cells), assignments))
+    return intake.accrual_movements(accrual_rows)
+
+
+def accrual_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Accrual overlay movements, with releases, from sheets with an accrual column."""
+    t = Tables(spark, folder)
+    return accruals_from_cells(t.workbook_cells, t.ledger_entries, t.gl_accounts)

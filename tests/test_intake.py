@@ -143,3 +143,31 @@ def test_one_month_load_brings_ledger_to_the_sheet(spark):
         .filter(F.abs(F.coalesce("bal", F.lit(0)) - F.coalesce("ytd", F.lit(0))) >= 0.01)
     )
     assert after.count() == 0
+
+
+def test_accrual_releases_and_quiet_months(spark):
+    rows = [
+        # (entity, period, row, account, description, ytd, tag)
+        ("E1", "2025-01", 1, "5200", "Accrued rent", 100.0, "Accruals"),
+        ("E1", "2025-01", 2, "2050", "Accrued expenses", -100.0, "Accruals"),
+        ("E2", "2025-02", 1, "5300", "Accrued power", 40.0, "Accruals"),   # E1 lists nothing: released
+        ("E2", "2025-02", 2, "5300", "Accrued power", 2.0, "Accruals"),    # repeated key: summed
+        # March: no entity lists accruals, so nothing moves.
+        ("E1", "2025-04", 1, "5200", "Accrued rent", 30.0, "derived: after - amount (Accruals)"),
+    ]
+    lines = spark.createDataFrame(
+        [(e, p, r, a, d, d.lower(), float(v), t, f"TB {e}") for e, p, r, a, d, v, t in rows],
+        "entity string, period string, row int, account string, description string, norm_description string, "
+        "ytd_accrual double, client_column string, source_tab string",
+    )
+    got = {(r.entity, r.period, r.account): (float(r.accrual_local), r.client_column)
+           for r in intake.accrual_movements(lines).collect()}
+    assert got == {
+        ("E1", "2025-01", "5200"): (100.0, "Accruals"),
+        ("E1", "2025-01", "2050"): (-100.0, "Accruals"),
+        ("E1", "2025-02", "5200"): (-100.0, intake.RELEASED),
+        ("E1", "2025-02", "2050"): (100.0, intake.RELEASED),
+        ("E2", "2025-02", "5300"): (42.0, "Accruals"),
+        ("E1", "2025-04", "5200"): (30.0, "derived: after - amount (Accruals)"),
+        ("E2", "2025-04", "5300"): (-42.0, intake.RELEASED),
+    }
