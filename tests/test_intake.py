@@ -171,3 +171,60 @@ def test_accrual_releases_and_quiet_months(spark):
         ("E1", "2025-04", "5200"): (30.0, "derived: after - amount (Accruals)"),
         ("E2", "2025-04", "5300"): (-42.0, intake.RELEASED),
     }
+
+
+def _budget_cells(spark, period, extra_label=None):
+    from decimal import Decimal as D
+
+    rows = [
+        ("Budget", 1, 2, "s", "E1", None), ("Budget", 1, 5, "s", "TOTAL", None),
+        ("Budget", 2, 2, "s", "MTD", None), ("Budget", 2, 3, "s", "MTD", None), ("Budget", 2, 4, "s", "LYMTD", None),
+        ("Budget", 3, 2, "s", "Budget", None), ("Budget", 3, 3, "s", "Actual", None),
+        ("Budget", 3, 4, "s", "Actual", None), ("Budget", 3, 5, "s", "Budget", None),
+        ("Budget", 4, 1, "s", "Revenue", None), ("Budget", 4, 2, "n", None, D("100")),
+        ("Budget", 4, 3, "n", None, D("90")), ("Budget", 4, 4, "n", None, D("80")), ("Budget", 4, 5, "n", None, D("999")),
+        ("Budget", 5, 1, "s", " staff COSTS ", None), ("Budget", 5, 2, "s", "(1,200)", None),
+        ("Budget", 6, 1, "s", "Staff costs", None), ("Budget", 6, 2, "s", "-", None),
+    ]
+    if extra_label:
+        rows += [("Budget", 7, 1, "s", extra_label, None), ("Budget", 7, 2, "n", None, D("5"))]
+    return spark.createDataFrame(
+        [(f"pack {period}.xlsx", period, sh, r, c, k, t, n, None, None) for sh, r, c, k, t, n in rows],
+        "path string, period string, sheet string, row int, col int, kind string, text string, "
+        "number decimal(30,10), date date, formula string",
+    )
+
+
+def test_budget_sheets_accumulate_and_gate(spark):
+    from ledgerloom.operators import budget
+    from ledgerloom.plans import budget_queries
+
+    catalogue = spark.createDataFrame([
+        ("revenue", "STATEMENT", "SCI", -1, None, 1, "INCOME", None, None, "Revenue", None),
+        ("staff_costs", "STATEMENT", "SCI", 1, None, 2, "EXPENSES", None, None, "Staff costs", None),
+        ("group_rev", "REPORT", "REVENUE", None, 1, 1, None, None, None, "Group revenue", None),
+    ], "line_code string, catalogue string, statement_type string, sign_multiplier int, presentation_sign int, "
+       "line_order int, category_l1 string, category_l2 string, category_l3 string, line_label string, "
+       "tb_category string")
+    cells = _budget_cells(spark, "2025-01").unionByName(_budget_cells(spark, "2025-02"))
+    mtd = budget.budget_months(cells)
+    measures = {(r.period, r.label, r.measure): float(r.amount) for r in mtd.collect()}
+    assert measures[("2025-01", "Revenue", "actual")] == 90.0
+    assert measures[("2025-01", "Revenue", "lymtd")] == 80.0
+    assert ("2025-01", "TOTAL", "budget") not in measures
+    rows = {(r.line_code, r.period): float(r.amount_budget_group) for r in budget.entity_budget(mtd, catalogue).collect()}
+    # Income stays positive, expenses are negated onto the presentation basis, and a
+    # label in two rows (case and blanks aside) is one line.
+    assert rows == {("revenue", "2025-01"): 100.0, ("revenue", "2025-02"): 200.0,
+                    ("staff_costs", "2025-01"): 1200.0, ("staff_costs", "2025-02"): 2400.0}
+    rules = spark.createDataFrame([("group_rev", "Revenue", "*"), ("zero_line", None, "*")],
+                                  "line_code string, label string, entity string")
+    group = {(r.line_code, r.period): float(r.amount_budget_group) for r in budget.group_budget(mtd, rules).collect()}
+    assert group == {("group_rev", "2025-01"): 100.0, ("group_rev", "2025-02"): 200.0,
+                     ("zero_line", "2025-01"): 0.0, ("zero_line", "2025-02"): 0.0}
+    rows_ok, checks_ok = budget_queries.budget_from_cells(cells, catalogue)
+    assert budget.publishable(rows_ok, checks_ok).count() == 4
+    bad = cells.unionByName(_budget_cells(spark, "2025-03", extra_label="Mystery line"))
+    rows_bad, checks_bad = budget_queries.budget_from_cells(bad, catalogue)
+    assert checks_bad["budget_unknown_labels"][1].count() == 1
+    assert budget.publishable(rows_bad, checks_bad).count() == 0
