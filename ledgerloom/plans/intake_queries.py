@@ -26,8 +26,10 @@ class PackIntake:
 
     def assignments(self) -> DataFrame:
         if self._assignments is None:
-            codebook = intake.build_codebook(self.t.ledger_entries, self.t.gl_accounts)
-            self._assignments = materialize(intake.resolve_codes(intake.observed_accounts(self.lines), codebook))
+            observed = intake.observed_accounts(self.lines)
+            codebook = intake.build_codebook(self.t.ledger_entries, self.t.gl_accounts, observed)
+            reserved = intake.known_codes(self.t.ledger_entries, self.t.gl_accounts)
+            self._assignments = materialize(intake.resolve_codes(observed, codebook, reserved=reserved))
         return self._assignments
 
     def movements(self) -> DataFrame:
@@ -71,9 +73,10 @@ def accruals_from_cells(cells: DataFrame, ledger: DataFrame, chart: DataFrame) -
     """Monthly accrual movements from the accrual columns of the given cell table,
     with account codes matched to the ledger intake's decisions."""
     lines = materialize(intake.intake_lines(sheets.tb_sheet_lines(cells)))
-    assignments = materialize(
-        intake.resolve_codes(intake.observed_accounts(lines), intake.build_codebook(ledger, chart))
-    )
+    observed = intake.observed_accounts(lines)
+    assignments = materialize(intake.resolve_codes(
+        observed, intake.build_codebook(ledger, chart, observed), reserved=intake.known_codes(ledger, chart)
+    ))
     accrual_rows = materialize(intake.resolve_accrual_codes(intake.accrual_lines(cells), assignments))
     return intake.accrual_movements(accrual_rows)
 
