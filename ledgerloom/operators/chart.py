@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,3 +63,24 @@ def mapping_changes(account_map: DataFrame) -> DataFrame:
         "new_from",
         "new_to",
     )
+
+
+def upsert_chart(spark, chart_path: str, entries: DataFrame) -> DataFrame:
+    """Insert-only upsert of the chart table at ``chart_path`` (Parquet): accounts
+    seen in ``entries`` but missing from the table are appended in the table's own
+    columns; existing rows are never rewritten, so a rerun appends nothing. Returns
+    the rows appended.
+    """
+    table = spark.read.parquet(chart_path)
+    merged = chart_merge(table, entries).filter("is_new").drop("is_new")
+    row = {c: F.col(c) for c in merged.columns}
+    new = merged.select(
+        *[row.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in table.schema.fields]
+    )
+    # The new rows are computed from the table itself: write them to a new folder
+    # beside it first, then append, so the append never reads the files it writes.
+    staged = f"{chart_path.rstrip('/')}_pending-{uuid.uuid4().hex}"
+    new.write.mode("errorifexists").parquet(staged)
+    appended = spark.read.parquet(staged)
+    appended.write.mode("append").parquet(chart_path)
+    return appended

@@ -71,3 +71,17 @@ def publish_if_valid(
     if not blocked and not dry_run:
         df.write.mode("overwrite").parquet(target)
     return counts
+
+
+def replace_rate_periods(rates: DataFrame, table_path: str, source: str = "WORKBOOK") -> None:
+    """Write intake rates into a period-partitioned rate table, replacing only the
+    periods the intake covers; every other period's files stay untouched."""
+    shaped = rates.select(
+        "currency", "rate_type", "rate_to_group", F.lit(source).alias("rate_source"), "period"
+    )
+    (
+        shaped.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("period")
+        .parquet(table_path)
+    )
