@@ -42,9 +42,12 @@ def equity_pickup(journals: DataFrame, periods: DataFrame, cfg: CloseConfig = DE
         F.col("amount_group"),
     ).filter(F.col("line_code").isNotNull())
     monthly = assoc.groupBy("period", "line_code").agg(F.sum("amount_group").alias("amount"), F.lit(False).alias("_wanted"))
-    lines = monthly.select("line_code").distinct()
-    wanted = periods.select("period").distinct().join(F.broadcast(lines), how="cross").select(
-        "period", "line_code", F.lit(None).cast(MONEY).alias("amount"), F.lit(True).alias("_wanted")
+    # Every (period, line) of the spine: the handful of lines times an array of the
+    # months, exploded; no join is needed to form the grid.
+    months = periods.select(F.sort_array(F.collect_set("period"))).scalar()
+    wanted = monthly.select("line_code").distinct().select(
+        F.explode(months).alias("period"), "line_code", F.lit(None).cast(MONEY).alias("amount"),
+        F.lit(True).alias("_wanted"),
     )
     both = monthly.unionByName(wanted)
     w = Window.partitionBy("line_code").orderBy("period").rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -120,11 +123,12 @@ def subconsolidation(
     regs = entities.select("entity_code", "functional_ccy", "consolidation_method", "parent_entity_code")
     if members is None:
         heads = regs.filter(F.col("consolidation_method") == "Sub-consolidated").select(F.col("entity_code").alias("_head"))
-        member_df = regs.join(
-            F.broadcast(heads),
-            (F.col("entity_code") == F.col("_head")) | (F.col("parent_entity_code") == F.col("_head")),
-            "left_semi",
+        # The head itself, and every entity whose parent is the head: two equi semi-joins.
+        itself = regs.join(F.broadcast(heads.withColumnRenamed("_head", "entity_code")), "entity_code", "left_semi")
+        children = regs.join(
+            F.broadcast(heads.withColumnRenamed("_head", "parent_entity_code")), "parent_entity_code", "left_semi"
         )
+        member_df = itself.unionByName(children).distinct()
     else:
         member_df = regs.filter(F.col("entity_code").isin(*members))
     member_df = member_df.select(F.col("entity_code").alias("entity"), "functional_ccy")
@@ -173,8 +177,8 @@ def management_pl(
         "period", "line_code", F.col("amount_group").cast(GROUP_MONEY).alias("amount")
     ).join(F.broadcast(rl.select("line_code")), "line_code", "left_semi")
     actual = tb_lines.unionByName(adjustments).groupBy("period", "line_code").agg(F.sum("amount").alias("actual"))
-    periods = actual.select("period").distinct()
-    grid = periods.join(F.broadcast(rl.select("line_code", "line_order")), how="cross")
+    months = actual.select(F.sort_array(F.collect_set("period"))).scalar()
+    grid = rl.select("line_code", "line_order", F.explode(months).alias("period"))
     known = entities.select(F.col("entity_code").alias("entity"))
     provisions = (
         journals.filter(F.col("input_type") == "BAD_DEBT_PROVISION")
