@@ -146,19 +146,30 @@ def recon_matrix(recon: DataFrame) -> DataFrame:
 
 def recon_headline(recon: DataFrame) -> DataFrame:
     """Cells, ties and absolute difference (ties included) overall, by reason and by
-    (entity, statement), as one grouping-sets aggregate."""
-    agg = recon.groupingSets(
-        [[], ["reason"], ["entity", "statement"]], "reason", "entity", "statement"
-    ).agg(
+    (entity, statement).
+
+    One grouping-sets aggregate gives the reason and (entity, statement) rows; the
+    overall row is a global aggregate of the (entity, statement) rows, so it exists
+    even when nothing was compared, and the shared aggregate's exchange is reused.
+    """
+    agg = recon.groupingSets([["reason"], ["entity", "statement"]], "reason", "entity", "statement").agg(
         F.count(F.lit(1)).alias("cells"),
         F.count(F.when(F.col("reason") == "tie", 1)).alias("ties"),
         money(F.coalesce(F.sum(F.abs("difference")), F.lit(0))).alias("abs_difference"),
         F.grouping_id("reason", "entity", "statement").alias("_g"),
     )
-    level = F.when(F.col("_g") == 7, F.lit("overall")).when(F.col("_g") == 3, F.lit("reason")).otherwise(
-        F.lit("entity_statement")
-    )
-    return agg.select(level.alias("level"), "reason", "entity", "statement", "cells", "ties", "abs_difference")
+    level = F.when(F.col("_g") == 3, F.lit("reason")).otherwise(F.lit("entity_statement"))
+    parts = agg.select(level.alias("level"), "reason", "entity", "statement", "cells", "ties", "abs_difference")
+    overall = parts.filter(F.col("level") == "entity_statement").agg(
+        F.coalesce(F.sum("cells"), F.lit(0)).cast("bigint").alias("cells"),
+        F.coalesce(F.sum("ties"), F.lit(0)).cast("bigint").alias("ties"),
+        money(F.coalesce(F.sum("abs_difference"), F.lit(0))).alias("abs_difference"),
+    ).select(
+        F.lit("overall").alias("level"), F.lit(None).cast("string").alias("reason"),
+        F.lit(None).cast("string").alias("entity"), F.lit(None).cast("string").alias("statement"),
+        "cells", "ties", "abs_difference",
+    )
+    return overall.unionByName(parts)
 
 
 def largest_differences(recon: DataFrame, k: int | None = None) -> DataFrame:

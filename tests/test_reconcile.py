@@ -57,3 +57,12 @@ def test_writes_headed_csv(spark, big):
     with open(parts[0]) as fh:
         header = next(csv.reader(fh))
     assert header[:4] == ["entity", "period", "statement", "line_code"]
+
+
+def test_headline_has_an_overall_row_when_nothing_was_compared(spark):
+    from ledgerloom.operators import reconcile as rec
+
+    empty = spark.createDataFrame([], "entity string, period string, statement string, line_code string, "
+                                      "difference decimal(20,4), reason string")
+    rows = [tuple(r) for r in rec.recon_headline(empty).collect()]
+    assert rows == [("overall", None, None, None, 0, 0, 0)]
