@@ -428,3 +428,16 @@ select md5(line_code) as line_key, line_code, statement_type, sign_multiplier, l
        category_l2, category_l3, line_label, tb_category
 from line_catalogue where catalogue = 'STATEMENT'
 """
+
+ENTITY_TRIAL_BALANCE_SQL = CLOSE_STEPS_SQL + "select * from tb"
+
+# The close from the earliest posting month of the entries loaded since the start of
+# the latest extract's month.
+RESTATED_CLOSE_SQL = CLOSE_STEPS_SQL + """
+, since as (select date_trunc('month', max(loaded_at)) as s from ledger_entries),
+rf as (
+  select min(strftime(posting_date, '%Y-%m')) as restated_from
+  from ledger_entries, since where loaded_at >= since.s
+)
+select tb.*, rf.restated_from from tb, rf where tb.period >= rf.restated_from
+"""

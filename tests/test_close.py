@@ -30,6 +30,8 @@ CASES = [
     (q.management_pl, sql.MANAGEMENT_PL_SQL),
     (q.entity_dimension, sql.ENTITY_DIMENSION_SQL),
     (q.statement_line_dimension, sql.STATEMENT_LINE_DIMENSION_SQL),
+    (q.entity_trial_balance, sql.ENTITY_TRIAL_BALANCE_SQL),
+    (q.restated_close, sql.RESTATED_CLOSE_SQL),
 ]
 
 
