@@ -26,6 +26,13 @@ def reported_side(by_line: DataFrame) -> DataFrame:
 
 
 def reconcile(computed: DataFrame, reported: DataFrame, catalogue: DataFrame, cfg: CloseConfig = DEFAULT) -> DataFrame:
+    """Compared cells with their classification and offset line: :func:`compare_cells`
+    followed by :func:`name_offsets`."""
+    return name_offsets(compare_cells(computed, reported, catalogue, cfg), catalogue)
+
+
+def compare_cells(computed: DataFrame, reported: DataFrame, catalogue: DataFrame,
+                  cfg: CloseConfig = DEFAULT) -> DataFrame:
     """Full outer join of computed and reported cells over the reported periods, a
     missing side counting 0, with each difference classified (first match wins):
     tie, reported_nil, computed_nil, rounding_fx, classification.
@@ -56,7 +63,11 @@ def reconcile(computed: DataFrame, reported: DataFrame, catalogue: DataFrame, cf
     pct = F.when(rep <= tol, F.lit(None).cast("double")).otherwise(
         F.lit(100.0) * F.col("difference").cast("double") / F.col("reported").cast("double")
     )
-    classified = base.withColumn("reason", reason).withColumn("pct", pct)
+    return base.withColumn("reason", reason).withColumn("pct", pct)
+
+
+def name_offsets(classified: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Add the offset line of each classification difference (see :func:`reconcile`)."""
     orders = dims.statement_lines(catalogue).select("line_code", "line_order")
     mirrors = classified.join(F.broadcast(orders), "line_code", "left").select(
         F.col("entity").alias("_e"), F.col("period").alias("_p"), F.col("statement").alias("_s"),

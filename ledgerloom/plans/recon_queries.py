@@ -7,18 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators import reconcile as rec
 from ledgerloom.operators import sheets
 from ledgerloom.operators.close import Close
+from ledgerloom.session import materialize
 from ledgerloom.sources.files import export_report
 from ledgerloom.sources.tables import Tables
 
 
 def statement_reconciliation(spark: SparkSession, folder: str, min_entities: int = 3) -> DataFrame:
-    """Cell-by-cell comparison of the entity trial balance with reported statements."""
+    """Cell-by-cell comparison of the entity trial balance with reported statements.
+
+    Both sides are bounded by statement cells (entities x months x lines), and the
+    reported side and the compared cells each feed several branches (the offset
+    self-join, the summaries), so each is materialised once.
+    """
     t = Tables(spark, folder)
-    reported = sheets.reported_by_line(
+    reported = materialize(sheets.reported_by_line(
         sheets.reported_statements(t.workbook_cells, t.line_catalogue, t.entity_register, min_entities), t.line_catalogue
-    )
+    ))
     computed = rec.computed_side(Close(t).trial_balance())
-    return rec.reconcile(computed, rec.reported_side(reported), t.line_catalogue)
+    compared = materialize(rec.compare_cells(computed, rec.reported_side(reported), t.line_catalogue))
+    return rec.name_offsets(compared, t.line_catalogue)
 
 
 def recon_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,8 +15,14 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "ledgerloom") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "ledgerloom",
+                  local_memory: str = "8g") -> SparkSession:
+    """A session with the close's settings. In local mode the one JVM is driver and
+    executor at once, so its heap (``local_memory``) bounds every task; on a cluster
+    the deployment's own memory settings apply."""
     builder = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", local_memory)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
