@@ -137,7 +137,7 @@ def descriptive_balances(entries: DataFrame) -> DataFrame:
 
     account = entity, '-', the first 10 upper-case hex digits of the MD5 of the raw
     description (so case and blanks matter). Rows with a NULL or blank description are
-    dropped; repeated rows are legitimate and all count. Besides the contract columns
+    dropped; repeated rows are legitimate and all count. Besides the reported columns
     this keeps ``amount_local_unsupplied``, the local sum of rows without a supplied
     group amount, which translation needs (a supplied amount wins row by row).
     """
