@@ -116,6 +116,12 @@ def test_intake_round_trips_the_sheets(spark, name):
     assert entries.select("entity", "entry_no").distinct().count() == entries.count()
     audit = q.code_audit(spark, folder)
     assert audit.filter(F.col("assigned_code").isNull()).count() == 0
+    per_basis = audit.select("entity", "basis", "basis_account_months").distinct()
+    assert per_basis.agg(F.sum("basis_account_months")).first()[0] == audit.count()
+    flagged = audit.filter(F.col("review_flag") != "").select("entity", "assigned_code", "norm_description").distinct()
+    want = {r.entity: r["count"] for r in flagged.groupBy("entity").count().collect()}
+    got = {r.entity: r.flagged_accounts for r in audit.select("entity", "flagged_accounts").distinct().collect()}
+    assert got == {e: want.get(e, 0) for e in got}
 
 
 def test_one_month_load_brings_ledger_to_the_sheet(spark):
