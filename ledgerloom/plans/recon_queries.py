@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import reconcile as rec
 from ledgerloom.operators import sheets
 from ledgerloom.operators.close import Close
 from ledgerloom.session import materialize
+from ledgerloom.sources import exports
 from ledgerloom.sources.files import export_report
 from ledgerloom.sources.tables import Tables
 
@@ -61,3 +63,19 @@ def write_reconciliation(spark: SparkSession, folder: str, out_dir: str) -> dict
         "detail": export_report(detail, f"{out_dir}/recon_detail", "csv"),
         "summary": export_report(summary, f"{out_dir}/recon_summary", "csv"),
     }
+
+
+def reconcile_exports(spark: SparkSession, folder: str, exports_folder: str, statements: dict[str, str],
+                      min_entities: int = 3) -> DataFrame:
+    """Reported statements against computed statements read from export files
+    (:func:`ledgerloom.sources.exports.read_exports`), classified as in
+    :func:`statement_reconciliation`; for when the marts are only available as files."""
+    t = Tables(spark, folder)
+    reported = materialize(sheets.reported_by_line(
+        sheets.reported_statements(t.workbook_cells, t.line_catalogue, t.entity_register, min_entities), t.line_catalogue
+    ))
+    computed = exports.read_exports(spark, exports_folder, statements).select(
+        "entity", "period", "statement", "line_code", F.col("amount").alias("computed")
+    )
+    compared = materialize(rec.compare_cells(computed, rec.reported_side(reported), t.line_catalogue))
+    return rec.name_offsets(compared, t.line_catalogue)
