@@ -23,6 +23,9 @@ FIRST_DATA_ROW = 4
 BLOCK_WIDTH = 3
 # Labels below this absolute amount do not count as carrying a budget.
 NIL = 0.005
+# Subtotal rows of a budget sheet (compared lower-cased): never lines of their own.
+SUBTOTAL_LABELS = ("income", "expenses", "total income", "total expenses", "profit before tax")
+TOTAL_EXPENSES_LABEL = "total expenses"
 
 
 def sheet_number(c: Column) -> Column:
@@ -138,7 +141,9 @@ def group_budget(mtd: DataFrame, rules: DataFrame) -> DataFrame:
 
 def unknown_labels(mtd: DataFrame, catalogue: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """Budget labels that map to no line and carry more than 1 in some month."""
-    known = label_lines(catalogue).select("_label")
+    known = label_lines(catalogue).select("_label").unionByName(
+        catalogue.sparkSession.createDataFrame([(x,) for x in SUBTOTAL_LABELS], "_label string")
+    )
     if rules is not None:
         known = known.unionByName(rules.filter(F.col("label").isNotNull()).select(clean_label("label").alias("_label")))
     budget = mtd.filter(F.col("measure") == "budget").withColumn("_label", clean_label("label"))
@@ -147,10 +152,35 @@ def unknown_labels(mtd: DataFrame, catalogue: DataFrame, rules: DataFrame | None
     ).filter(F.col("largest_month") > 1)
 
 
+def money_of(c, name: str | None = None) -> Column:
+    col = F.col(c) if isinstance(c, str) else c
+    return col.cast(MONEY).alias(name or c)
+
+
+def check_budget_totals(mtd: DataFrame, catalogue: DataFrame, tolerance: int = 1) -> DataFrame:
+    """(period, entity) blocks whose expense lines do not add up to the sheet's
+    stated total expenses within ``tolerance``; blocks without that row pass."""
+    expenses = label_lines(catalogue).filter(F.col("sign") == -1).select("_label")
+    budget = mtd.filter(F.col("measure") == "budget").withColumn("_label", clean_label("label"))
+    detail = budget.join(F.broadcast(expenses), "_label", "left_semi").groupBy("period", "entity").agg(
+        F.sum("amount").alias("lines_total")
+    )
+    stated = budget.filter(F.col("_label") == TOTAL_EXPENSES_LABEL).groupBy("period", "entity").agg(
+        F.sum("amount").alias("stated_total")
+    )
+    out = stated.join(detail, ["period", "entity"], "left")
+    diff = F.col("stated_total") - F.coalesce(F.col("lines_total"), F.lit(0))
+    return out.select(
+        "period", "entity", money_of("stated_total"), money_of(F.coalesce(F.col("lines_total"), F.lit(0)), "lines_total"),
+        diff.cast(MONEY).alias("difference"),
+    ).filter(F.abs("difference") > tolerance)
+
+
 def budget_checks(mtd: DataFrame, entity_rows: DataFrame, catalogue: DataFrame,
                   group_rows: DataFrame | None = None, rules: DataFrame | None = None) -> dict[str, tuple[str, DataFrame]]:
     """The checks a budget must pass before it is published, by name: (severity,
-    violations). Cumulation and unknown labels are errors; the entity-to-group tie
+    violations). Cumulation, unknown labels and expense lines that miss the stated
+    total are errors; the entity-to-group tie
     on income is an error when a group budget is built."""
     lines = label_lines(catalogue)
     month = mtd.filter(F.col("measure") == "budget").join(
@@ -160,6 +190,7 @@ def budget_checks(mtd: DataFrame, entity_rows: DataFrame, catalogue: DataFrame,
     out = {
         "budget_cumulation": ("error", checks_ops.check_budget_cumulation(ytd, month, ["entity", "line_code"])),
         "budget_unknown_labels": ("error", unknown_labels(mtd, catalogue, rules)),
+        "budget_totals": ("error", check_budget_totals(mtd, catalogue)),
     }
     if group_rows is not None:
         out["budget_ties"] = ("error", checks_ops.check_budget_ties(entity_rows.unionByName(group_rows), catalogue))

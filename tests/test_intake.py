@@ -179,7 +179,7 @@ def test_accrual_releases_and_quiet_months(spark):
     }
 
 
-def _budget_cells(spark, period, extra_label=None):
+def _budget_cells(spark, period, extra_label=None, total=None):
     from decimal import Decimal as D
 
     rows = [
@@ -194,6 +194,8 @@ def _budget_cells(spark, period, extra_label=None):
     ]
     if extra_label:
         rows += [("Budget", 7, 1, "s", extra_label, None), ("Budget", 7, 2, "n", None, D("5"))]
+    if total is not None:
+        rows += [("Budget", 8, 1, "s", "Total Expenses", None), ("Budget", 8, 2, "n", None, D(str(total)))]
     return spark.createDataFrame(
         [(f"pack {period}.xlsx", period, sh, r, c, k, t, n, None, None) for sh, r, c, k, t, n in rows],
         "path string, period string, sheet string, row int, col int, kind string, text string, "
@@ -234,3 +236,12 @@ def test_budget_sheets_accumulate_and_gate(spark):
     rows_bad, checks_bad = budget_queries.budget_from_cells(bad, catalogue)
     assert checks_bad["budget_unknown_labels"][1].count() == 1
     assert budget.publishable(rows_bad, checks_bad).count() == 0
+    # A stated total that the expense lines meet passes; one they miss blocks.
+    footed = cells.unionByName(_budget_cells(spark, "2025-03", total=-1200))
+    rows_f, checks_f = budget_queries.budget_from_cells(footed, catalogue)
+    assert checks_f["budget_totals"][1].count() == 0
+    assert checks_f["budget_unknown_labels"][1].count() == 0
+    off = cells.unionByName(_budget_cells(spark, "2025-03", total=-1000))
+    rows_o, checks_o = budget_queries.budget_from_cells(off, catalogue)
+    assert [float(r.difference) for r in checks_o["budget_totals"][1].collect()] == [200.0]
+    assert budget.publishable(rows_o, checks_o).count() == 0
