@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.config import DEFAULT, CloseConfig
-from ledgerloom.functions.expressions import MONEY, RATE, clean_label, money, norm_text
+from ledgerloom.functions.expressions import RATE, clean_label, money, norm_text
 from ledgerloom.operators import dimensions as dims
 
 # Header words of a trial-balance sheet (trimmed, lower-cased) and the role each names.
