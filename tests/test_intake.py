@@ -245,3 +245,10 @@ def test_budget_sheets_accumulate_and_gate(spark):
     rows_o, checks_o = budget_queries.budget_from_cells(off, catalogue)
     assert [float(r.difference) for r in checks_o["budget_totals"][1].collect()] == [200.0]
     assert budget.publishable(rows_o, checks_o).count() == 0
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_assigned_codes_never_merge_descriptions(spark, name):
+    audit = q.code_audit(spark, os.path.join(data_root(), name))
+    merged = audit.groupBy("entity", "assigned_code").agg(F.count_distinct("norm_description").alias("n"))
+    assert merged.filter("n > 1").count() == 0

@@ -66,3 +66,17 @@ def test_headline_has_an_overall_row_when_nothing_was_compared(spark):
                                       "difference decimal(20,4), reason string")
     rows = [tuple(r) for r in rec.recon_headline(empty).collect()]
     assert rows == [("overall", None, None, None, 0, 0, 0)]
+
+
+def test_computed_statements_reconcile_with_themselves(spark):
+    from ledgerloom.operators import reconcile as rec
+    from ledgerloom.operators.close import Close
+    from ledgerloom.sources.tables import Tables
+
+    folder = os.path.join(data_root(), "sf0.01")
+    t = Tables(spark, folder)
+    computed = rec.computed_side(Close(t).trial_balance())
+    as_reported = computed.withColumnRenamed("computed", "reported")
+    out = rec.reconcile(computed, as_reported, t.line_catalogue)
+    assert out.count() > 0
+    assert out.filter("reason != 'tie' or difference != 0").count() == 0
