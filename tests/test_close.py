@@ -73,3 +73,20 @@ def test_balance_sheet_gap_is_the_unmapped_share(spark, sf_dir):
     assert checked.count() > 0
     gap = F.col("el") - F.col("assets") - F.col("unmapped_group")
     assert checked.filter(F.abs(gap) > 0.05).count() == 0
+
+
+def test_results_ignore_row_order_and_partitioning(spark, sf_dir):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from ledgerloom.sources.tables import TABLE_NAMES
+
+    shuffled = tempfile.mkdtemp(prefix="shuffled-")
+    for name in TABLE_NAMES:
+        src = spark.read.parquet(os.path.join(sf_dir, f"{name}.parquet"))
+        src.orderBy(F.rand(7)).repartition(5).write.parquet(os.path.join(shuffled, f"{name}.parquet"))
+    want = q.entity_trial_balance(spark, sf_dir)
+    got = q.entity_trial_balance(spark, shuffled)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
