@@ -143,3 +143,21 @@ def batch_account_movements(entries: DataFrame) -> DataFrame:
         F.sum("credit_amount").cast(MONEY).alias("credits"),
         F.count(F.lit(1)).alias("entries"),
     )
+
+
+def run_ledger_streams(spark: SparkSession, landing: str, schema: StructType, base: str,
+                       every: str = "5 minutes") -> dict[str, StreamingQuery]:
+    """Start both ledger streams continuously over the extract folder ``landing``.
+
+    ``base`` is a shared folder holding, per stream, its table and its checkpoint;
+    restarting with the same ``base`` resumes where each stream stopped.
+    """
+    clean = start_entry_dedup(
+        ledger_stream(spark, landing, schema), os.path.join(base, "clean_ledger"),
+        os.path.join(base, "checkpoints", "clean_ledger"), available_now=False, processing_time=every,
+    )
+    moves = start_account_movements(
+        ledger_stream(spark, landing, schema), os.path.join(base, "account_movements"),
+        os.path.join(base, "checkpoints", "account_movements"), available_now=False, processing_time=every,
+    )
+    return {"clean_ledger": clean, "account_movements": moves}

@@ -117,3 +117,24 @@ def test_back_dated_and_reversed_rows(spark):
     got = {(r.gl_account_no, r.period): (float(r.movement), r.entries)
            for r in ls.read_account_movements(spark, movements).collect()}
     assert got == {("4000", "2025-01"): (-105.0, 2), ("4000", "2025-02"): (-70.0, 1)}
+
+
+def test_continuous_streams_start_and_stop(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    landing = tempfile.mkdtemp(prefix="extracts-live-")
+    base = tempfile.mkdtemp(prefix="streams-live-")
+    shutil.copy(os.path.join(folder, "ledger_entries.parquet"), os.path.join(landing, "ledger_entries_000.parquet"))
+    schema = spark.read.parquet(os.path.join(folder, "ledger_entries.parquet")).schema
+    running = ls.run_ledger_streams(spark, landing, schema, base, every="1 second")
+    try:
+        for query in running.values():
+            query.processAllAvailable()
+    finally:
+        for query in running.values():
+            query.stop()
+    want = ls.batch_account_movements(spark.read.parquet(os.path.join(folder, "ledger_entries.parquet")))
+    cols = want.columns
+    got = ls.read_account_movements(spark, os.path.join(base, "account_movements")).select(*cols)
+    assert rows_of([r.asDict() for r in got.collect()], cols, 4) == rows_of([r.asDict() for r in want.collect()], cols, 4)
+    clean = ls.read_clean_ledger(spark, os.path.join(base, "clean_ledger"))
+    assert clean.count() == clean.select("entity", "entry_no").distinct().count()
