@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.expressions import MONEY, is_reversed, period_of
+from ledgerloom.operators.ledger import clean_ledger
 
 ENTRY_KEY = ("entity", "entry_no")
 MOVEMENT_KEY = ("entity", "gl_account_no", "period")
@@ -136,7 +137,7 @@ def read_account_movements(spark: SparkSession, table: str) -> DataFrame:
 
 def batch_account_movements(entries: DataFrame) -> DataFrame:
     """The same aggregation over a ledger read in batch, for reconciling the stream."""
-    kept = entries.filter(~is_reversed("reversed")).dropDuplicates(list(ENTRY_KEY))
+    kept = clean_ledger(entries, ["gl_account_no", "posting_date", "amount", "debit_amount", "credit_amount"])
     return kept.groupBy("entity", "gl_account_no", period_of("posting_date").alias("period")).agg(
         F.sum("amount").cast(MONEY).alias("movement"),
         F.sum("debit_amount").cast(MONEY).alias("debits"),
