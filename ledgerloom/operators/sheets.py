@@ -217,7 +217,7 @@ def fx_rate_intake(cells: DataFrame, cfg: CloseConfig = DEFAULT, header_rows: in
                 F.struct(F.lit("AVERAGE").alias("rate_type"), F.col("average").cast(RATE).alias("rate_to_group")),
             )
         ),
-    ).dropDuplicates(["period", "currency", "rate_type"])
+    ).groupBy("period", "currency", "rate_type").agg(F.max("rate_to_group").alias("rate_to_group"))
 
 
 def statement_columns(cells: DataFrame, entities: DataFrame, min_entities: int = 3, header_rows: int = 9,
