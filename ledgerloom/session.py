@@ -47,16 +47,27 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return fallback
 
 
+# Removes an action's shuffle files when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(df):
     """Compute a small intermediate once and cut its lineage.
 
     With ``spark.checkpoint.dir`` set (shared storage on a cluster) the frame is
     checkpointed there, so a lost executor costs a re-read, not a recomputation of the
-    ledger; without it the frame is cached in executor memory.
+    ledger; without it the frame is cached in executor memory. Nothing reads the shuffle
+    files of a checkpointed frame again, so they are removed at once.
     """
     spark = df.sparkSession
     if spark.conf.get("spark.checkpoint.dir", None):
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        return df.checkpoint(eager=True)
+        before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            # The setting holds for frames that are made under it.
+            return df.select("*").checkpoint(eager=True)
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
     return df.cache()
