@@ -33,19 +33,23 @@ from ledgerloom.llm.rolling import Rolling, mixed, window_triggers
 from ledgerloom.session import materialize
 
 WINDOW = 200
-# Windows in a phrase, at most: for whole texts, then for the dictionary.
-STEPS = (64, 16, 1)
+# Windows in a phrase, at most: for whole texts, then for the dictionary. Each is a
+# multiple of the next, so that shorter phrases lie within longer ones.
+STEPS = (96, 16, 1)
 # Window starts that are hashed at a time, which bounds the memory for a long text.
 SEGMENT = 1 << 20
 
 _PHRASE = "key long, first int, last int, core long, full long"
 
 
-def phrases(data: np.ndarray, step: int, first: int, last: int, salt: int) -> dict[str, np.ndarray]:
+def phrases(
+    data: np.ndarray, step: int, first: int, last: int, salt: int, with_full: bool = True
+) -> dict[str, np.ndarray]:
     """Phrases of up to ``step`` windows among the window starts ``first`` to ``last``.
 
     ``salt`` tells texts apart where a phrase reaches over the end of its text: such a
-    phrase has no full bytes and equals no other."""
+    phrase has no full bytes and equals no other. Without ``with_full`` only cores are
+    hashed, and ``full`` repeats them."""
     found: dict[str, list[np.ndarray]] = {"first": [], "last": [], "core": [], "full": []}
     for start in range(first, last + 1, SEGMENT):
         stop = min(last + 1, start + SEGMENT)
@@ -53,7 +57,7 @@ def phrases(data: np.ndarray, step: int, first: int, last: int, salt: int) -> di
         low, high = max(first, start - 1), min(last + 1, stop + step)
         offset = max(0, low - step)
         part = data[offset : high + WINDOW + step]
-        rolling, other = Rolling(part), Rolling(part, 1)
+        rolling = Rolling(part)
         starts = np.arange(low - offset, high - offset)
         triggers = window_triggers(rolling, len(part), WINDOW)[starts]
         group = (triggers - starts) // step
@@ -63,15 +67,18 @@ def phrases(data: np.ndarray, step: int, first: int, last: int, salt: int) -> di
         begins, ends = begins[own], ends[own]
         final = triggers[begins] - group[begins] * step
         initial = final - step + 1
-        whole = (initial >= 0) & (final + WINDOW <= len(part))
-        full = other.of(np.where(whole, initial, 0), np.where(whole, final + WINDOW, 0))
-        alone = mixed((starts[begins] + offset).astype(np.uint64) + np.uint64(salt & 0xFFFFFFFFFFFFFFFF))
+        core = full = rolling.of(final, initial + WINDOW)
+        if with_full:
+            whole = (initial >= 0) & (final + WINDOW <= len(part))
+            alone = mixed((starts[begins] + offset).astype(np.uint64) + np.uint64(salt & 0xFFFFFFFFFFFFFFFF))
+            covered = Rolling(part, 1).of(np.where(whole, initial, 0), np.where(whole, final + WINDOW, 0))
+            full = np.where(whole, covered, alone)
         found["first"].append(starts[begins] + offset)
         found["last"].append(starts[ends] + offset)
         # Two phrases may cover the same bytes of a text from different triggers.
         distance = mixed(group[begins].astype(np.uint64) + np.uint64(1))
-        found["core"].append((rolling.of(final, initial + WINDOW) + distance).view(np.int64))
-        found["full"].append((np.where(whole, full, alone) + distance).view(np.int64))
+        found["core"].append((core + distance).view(np.int64))
+        found["full"].append((full + distance).view(np.int64))
     return {name: np.concatenate(parts) if parts else np.empty(0, np.int64) for name, parts in found.items()}
 
 
@@ -84,14 +91,18 @@ def _table(parts: list[dict[str, np.ndarray]], **owners: list[int]) -> pd.DataFr
     return pd.DataFrame(columns)
 
 
-def _parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        long_enough = frame[frame["data"].map(len) >= WINDOW]
-        parts = [
-            phrases(np.frombuffer(data, np.uint8), STEPS[0], 0, len(data) - WINDOW, key)
-            for key, data in zip(long_enough["key"], long_enough["data"])
-        ]
-        yield _table(parts, key=list(long_enough["key"]))
+def _parse(with_full: bool):
+    def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            long_enough = frame[frame["data"].map(len) >= WINDOW]
+            parts = [
+                phrases(np.frombuffer(data, np.uint8), STEPS[0], 0, len(data) - WINDOW, key, with_full)
+                for key, data in zip(long_enough["key"], long_enough["data"])
+            ]
+            table = _table(parts, key=list(long_enough["key"]))
+            yield table if with_full else table[["core"]]
+
+    return parse
 
 
 def _fragments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,12 +142,13 @@ def _reparse(step: int):
     return parse
 
 
-def _settled(parsed: DataFrame, place: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Phrases that occur again in full, and the dictionary of those still open.
+def _settled(parsed: DataFrame, cores: DataFrame, place: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Phrases that occur again in full, and the dictionary of those still open; ``cores``
+    has the core of every phrase.
 
     The dictionary has one copy of each distinct phrase whose core occurs in other phrases
     too; phrases that are settled stay in it as partners of those that are not."""
-    again = parsed.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    again = cores.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
     candidates = materialize(parsed.join(again, "core", "left_semi"))
     distinct = materialize(
         candidates.groupBy("core", "full").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*place)).alias("copy"))
@@ -151,7 +163,9 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     at another place too. Every such window is in some run. Rows with the same key must
     have the same data; they count as separate texts."""
     place = ["key", "first", "last"]
-    found, dictionary = _settled(texts.mapInPandas(_parse, _PHRASE), place)
+    found, dictionary = _settled(
+        texts.mapInPandas(_parse(True), _PHRASE), texts.mapInPandas(_parse(False), "core long"), place
+    )
     spans = dictionary.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     fragments = materialize(
         texts.join(spans, "key")
@@ -162,7 +176,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     runs, current = [found], fragments
     for step in STEPS[1:]:
         parsed = current.mapInPandas(_reparse(step), _PHRASE + ", fragment long")
-        found, dictionary = _settled(parsed, [*place, "fragment"])
+        found, dictionary = _settled(parsed, parsed, [*place, "fragment"])
         runs.append(found)
         if step > 1:
             spans = dictionary.groupBy("fragment").agg(
