@@ -7,8 +7,9 @@ signatures agree in a bin as often as their sets overlap.
 
 Bands of bins form buckets. Every text of a bucket is paired with one centre of the
 bucket, not with every other text, which keeps the number of pairs linear. Pairs are
-confirmed on the full sets. Texts that end apart from others in their bucket are paired
-again, with the best linked text of each other group there, until no new pair arises.
+confirmed on the full sets. Buckets whose texts still lie in several groups are dealt with
+again: first around the text that has proved to have most links, then in finer buckets of
+two and three bands, where texts that merely share a passage no longer meet.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from ledgerloom.session import materialize
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
+# Bands in a bucket's key, round by round.
+ROUNDS = (1, 1, 2, 3)
 _MIX = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) | 1 for k in range(1, 8)], np.uint64)
 # For each bin, all bins in the order in which it borrows from them.
 _DONORS = np.array([np.random.default_rng(b).permutation(BINS) for b in range(BINS)])
@@ -99,6 +102,40 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= percent * union).select("a", "b")
 
 
+def _placed(nodes: DataFrame, width: int, links: DataFrame | None, groups: DataFrame | None) -> DataFrame:
+    """Texts of ``nodes`` by bucket, where a bucket's texts lie in several groups: bucket,
+    id, n (size of the set), own (group) and degree (number of links)."""
+    keys = F.transform(
+        F.sequence(F.lit(0), F.lit(BANDS - 1)),
+        lambda i: F.xxhash64(*[F.get("bands", (i + k) % BANDS) for k in range(width)]),
+    )
+    known = nodes.select("id", "n", "bands").withColumn("own", F.col("id")).withColumn("degree", F.lit(0))
+    if links is not None:
+        degree = links.select(F.explode(F.array("a", "b")).alias("linked")).groupBy("linked").count()
+        known = (
+            nodes.join(groups, F.col("id") == F.col("node"), "left")
+            .join(degree, F.col("id") == F.col("linked"), "left")
+            .select("id", "n", "bands", F.coalesce("component", "id").alias("own"), F.coalesce("count", F.lit(0)).alias("degree"))
+        )
+    members = known.select("id", "n", "own", "degree", F.explode(keys).alias("bucket"))
+    several = members.groupBy("bucket").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
+    return members.join(several.select("bucket"), "bucket", "left_semi")
+
+
+def _around_centres(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of each bucket's best linked text with the texts of other groups whose
+    sets are of a size that allows a link."""
+    centres = placed.groupBy("bucket").agg(F.max(F.struct("degree", (-F.col("id")).alias("minus_id"), "own", "n")).alias("centre"))
+    centres = centres.select("bucket", -F.col("centre.minus_id"), "centre.own", "centre.n").toDF("bucket", "c", "around", "m")
+    fits = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+    return (
+        placed.join(centres, "bucket")
+        .where((F.col("own") != F.col("around")) & fits)
+        .select(F.greatest("id", "c").alias("a"), F.least("id", "c").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) by near-equal text.
 
@@ -118,38 +155,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         .groupBy("print")
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     )
-    members = nodes.select("id", "n", F.explode("bands").alias("bucket"))
-    centres = (
-        members.groupBy("bucket")
-        .agg(F.min("id").alias("centre"), F.max("id").alias("last"), F.count(F.lit(1)).alias("size"))
-        .where("centre < last")
-        .drop("last")
-    )
-    # Only buckets with more than one text matter from here on.
-    crowded = materialize(members.join(centres, "bucket"))
-    possible = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
-    sizes = nodes.select(F.col("id").alias("b"), F.col("n").alias("m"))
-    pairs = materialize(
-        crowded.where("id > centre")
-        .select(F.col("id").alias("a"), "n", F.col("centre").alias("b"))
-        .distinct()
-        .join(sizes, "b")
-        .where(possible(F.col("n"), F.col("m")))
-        .select("a", "b")
-        .distinct()
-    )
-    links = tried = pairs
-    links = materialize(_confirmed(pairs, docs, percent))
-    groups = materialize(connected_components(links))
-    while True:
-        pairs = materialize(_untried(crowded, groups, links, tried, percent))
-        if pairs.isEmpty():
-            break
+    links = tried = groups = None
+    open_texts = nodes
+    for width in ROUNDS:
+        placed = materialize(_placed(open_texts, width, links, groups))
+        pairs = _around_centres(placed, percent)
+        pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        tried = pairs if tried is None else tried.unionByName(pairs)
         found = materialize(_confirmed(pairs, docs, percent))
-        tried = materialize(tried.unionByName(pairs))
-        if not found.isEmpty():
-            links = materialize(links.unionByName(found))
-            groups = materialize(connected_components(links))
+        links = found if links is None else links.unionByName(found)
+        groups = materialize(connected_components(links))
+        open_texts = nodes.join(placed.select(F.col("id").alias("met")).distinct(), F.col("id") == F.col("met"), "left_semi")
     named = nodes.join(groups, F.col("id") == F.col("node"), "left").select(
         F.col("print").alias("of"), F.coalesce("component", "id").alias("component")
     )
@@ -160,28 +176,3 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
     )
-
-
-def _untried(crowded: DataFrame, groups: DataFrame, links: DataFrame, tried: DataFrame, percent: int) -> DataFrame:
-    """Pairs for another round: in buckets whose texts lie in several groups, each text
-    with the best linked text of every other group there that it has not been held
-    against."""
-    degree = links.select(F.explode(F.array("a", "b")).alias("linked")).groupBy("linked").count()
-    placed = (
-        crowded.select("bucket", "id", "n")
-        .join(groups, F.col("id") == F.col("node"), "left")
-        .join(degree, F.col("id") == F.col("linked"), "left")
-        .select("bucket", "id", "n", F.coalesce("component", "id").alias("own"), F.coalesce("count", F.lit(0)).alias("degree"))
-    )
-    best = placed.groupBy("bucket", "own").agg(F.max(F.struct("degree", F.col("id"), "n")).alias("best"))
-    mixed_buckets = best.groupBy("bucket").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups")
-    best = best.join(mixed_buckets, "bucket", "left_semi").select(
-        "bucket", F.col("own").alias("other"), F.col("best.id").alias("b"), F.col("best.n").alias("m")
-    )
-    pairs = (
-        placed.join(best, "bucket")
-        .where((F.col("own") != F.col("other")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m")))
-        .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
-        .distinct()
-    )
-    return pairs.join(tried, ["a", "b"], "left_anti")
