@@ -47,8 +47,13 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return fallback
 
 
-# Removes an action's shuffle files when it ends.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Settings under which a frame is checkpointed: an action's shuffle files are removed when
+# it ends, and partitions are merged up to their advised size, so that a small table
+# becomes one file and not one for each core.
+CHECKPOINT_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+}
 
 
 def materialize(df):
@@ -63,11 +68,13 @@ def materialize(df):
     if spark.conf.get("spark.checkpoint.dir", None):
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        before = {key: spark.conf.get(key, None) for key in CHECKPOINT_SETTINGS}
+        for key, value in CHECKPOINT_SETTINGS.items():
+            spark.conf.set(key, value)
         try:
-            # The setting holds for frames that are made under it.
+            # The settings hold for frames that are made under them.
             return df.select("*").checkpoint(eager=True)
         finally:
-            spark.conf.set(SHUFFLE_CLEANUP, before)
+            for key, value in before.items():
+                spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     return df.cache()
