@@ -24,6 +24,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.batches import in_parts, in_small_batches
+
 # The split pattern that the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -95,11 +97,11 @@ def digests(ids: list[int], raw: bytes) -> tuple[int, str, str]:
 def _short(path: str, keep_ids: bool):
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = encoding_of(path)
-        for frame in frames:
+        for frame in in_parts(frames, "text"):
             rows = []
             for text in frame["text"]:
                 ids = encoding.encode_ordinary(text or "")
-                rows.append((*digests(ids, encoding.decode_bytes(ids)), ids if keep_ids else None))
+                rows.append((*digests(ids, encoding.decode_bytes(ids)), np.array(ids, np.int32) if keep_ids else None))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", "ids"]).assign(
                 doc_id=frame["doc_id"].array
             )
@@ -109,7 +111,7 @@ def _short(path: str, keep_ids: bool):
 
 def _chunks(size: int, overlap: int):
     def chunk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in in_parts(frames, "text"):
             rows = [
                 (doc_id, row_key, start, text[start : start + size + overlap], start + size >= len(text))
                 for doc_id, row_key, text in zip(frame["doc_id"], frame["row_key"], frame["text"])
@@ -122,7 +124,7 @@ def _chunks(size: int, overlap: int):
 
 def _marked(size: int, overlap: int):
     def mark(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in in_parts(frames, "chars"):
             found = []
             for start, chars, last in zip(frame["chunk"], frame["chars"], frame["last"]):
                 # A character behind the chunk stands for the text that goes on.
@@ -156,7 +158,7 @@ def _pieces(size: int):
 def _encode_pieces(path: str):
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = encoding_of(path)
-        for frame in frames:
+        for frame in in_parts(frames, "chars"):
             ids = [np.asarray(encoding.encode_ordinary(chars), np.int32).tobytes() for chars in frame["chars"]]
             yield frame[["doc_id", "row_key", "piece"]].assign(ids=ids)
 
@@ -189,7 +191,7 @@ def encode_documents(
     nothing. Repeated rows and null ids keep a row each; other columns are ignored.
     """
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<int>"
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     is_long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
     short = docs.where(~is_long).mapInPandas(_short(ranks, keep_ids), schema)
     keyed = "doc_id long, row_key long, "

@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.batches import in_small_batches
+
 UNKNOWN = "und"
 HIDDEN = 16
 # Longer runs without a blank are read in pieces of this many bytes.
@@ -199,5 +201,5 @@ def identify(docs: DataFrame, model: LanguageModel | None, keep: tuple[str, ...]
 
     kind = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
     read = F.pandas_udf(predict, kind)
-    read_text = docs.withColumn("found_language", read(F.col("text").cast("string")))
+    read_text = in_small_batches(docs).withColumn("found_language", read(F.col("text").cast("string")))
     return read_text.select("doc_id", "found_language.lang_pred", "found_language.score", *keep)

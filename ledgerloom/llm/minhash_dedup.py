@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.batches import in_parts, in_small_batches
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.rolling import mixed
 from ledgerloom.session import materialize
@@ -70,7 +71,7 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
+    for frame in in_parts(frames, "text"):
         sets = [shingle_set(text) for text in frame["text"]]
         yield pd.DataFrame(
             {
@@ -83,7 +84,7 @@ def _sketches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
+    for frame in in_parts(frames, "text"):
         yield pd.DataFrame(
             {"id": frame["doc_id"], "shingles": [shingle_set(text).view(np.int64) for text in frame["text"]]}
         )
@@ -145,7 +146,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     null or without words have no shingles and no links. A row without an id has no
     component and is kept. Rows that repeat an id are linked by their own texts.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketches = materialize(
         docs.mapInPandas(_sketches, "doc_id long, n_shingles long, print binary, bands array<long>")
     )

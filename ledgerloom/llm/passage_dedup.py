@@ -29,6 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.batches import in_parts, in_small_batches
 from ledgerloom.llm.rolling import Rolling, mixed, window_triggers
 from ledgerloom.session import materialize
 
@@ -93,7 +94,7 @@ def _table(parts: list[dict[str, np.ndarray]], **owners: list[int]) -> pd.DataFr
 
 def _parse(with_full: bool):
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in in_parts(frames, "data"):
             long_enough = frame[frame["data"].map(len) >= WINDOW]
             parts = [
                 phrases(np.frombuffer(data, np.uint8), STEPS[0], 0, len(data) - WINDOW, key, with_full)
@@ -108,7 +109,7 @@ def _parse(with_full: bool):
 def _fragments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes around the dictionary's phrases, neighbouring phrases together."""
     margin = STEPS[0]
-    for frame in frames:
+    for frame in in_parts(frames, "data"):
         rows = []
         for key, data, spans in zip(frame["key"], frame["data"], frame["spans"]):
             runs: list[list[tuple[int, int]]] = []
@@ -125,7 +126,7 @@ def _fragments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _reparse(step: int):
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in in_parts(frames, "data"):
             parts = []
             for row in frame.itertuples(index=False):
                 order = np.argsort(row.firsts)
@@ -187,7 +188,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
 
 
 def _removed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
+    for frame in in_parts(frames, "data"):
         rows = []
         for data, runs in zip(frame["data"], frame["runs"]):
             if runs is None or not len(runs):
@@ -212,7 +213,7 @@ def remove_repeated_passages(docs: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     empty; rows that repeat count as separate texts, so long ones remove each other."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     kept = [F.col(name).alias(f"kept_{i}") for i, name in enumerate(keep)]
-    keyed = docs.select(
+    keyed = in_small_batches(docs).select(
         F.col("doc_id").cast("long"), *kept, F.xxhash64("doc_id", text).alias("key"), F.encode(text, "UTF-8").alias("data")
     )
     runs = (

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.batches import in_parts, in_small_batches
 from ledgerloom.llm.byte_bpe import encoding_of
 
 # Lengths are summed in ranges of this many first, so that no task orders all of them.
@@ -25,10 +26,10 @@ def encoded_lengths(docs: DataFrame, ranks: str) -> DataFrame:
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = encoding_of(ranks)
-        for frame in frames:
+        for frame in in_parts(frames, "text"):
             yield pd.DataFrame({"n_tokens": [len(encoding.encode_ordinary(text or "")) for text in frame["text"]]})
 
-    return docs.select(F.col("text").cast("string")).mapInPandas(count, "n_tokens long")
+    return in_small_batches(docs).select(F.col("text").cast("string")).mapInPandas(count, "n_tokens long")
 
 
 def length_histogram(lengths: DataFrame) -> DataFrame:

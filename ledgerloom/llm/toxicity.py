@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.batches import in_parts, in_small_batches
+
 PREFIX = 5
 MAX_FEATURES = 1024
 MIN_DOCUMENTS = 5
@@ -82,7 +84,7 @@ def fit_cumulative_link(
 
 
 def _feature_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
+    for frame in in_parts(frames, "text"):
         counts: Counter[tuple[str, int]] = Counter()
         for text, grade in zip(frame["text"], frame["grade"]):
             counts.update((feature, grade) for feature in features_of(text))
@@ -106,7 +108,7 @@ def learn_severity(docs: DataFrame, grades: DataFrame, per_grade: int = SAMPLE_P
     by_hash = Window.partitionBy("grade").orderBy(F.xxhash64("labelled_id"), "labelled_id")
     chosen = known.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_grade).drop("place")
     sample = (
-        docs.where(F.col("text").isNotNull())
+        in_small_batches(docs).where(F.col("text").isNotNull())
         .join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
         .select(F.col("text").cast("string"), "grade")
     )
@@ -155,7 +157,7 @@ def grade_documents(docs: DataFrame, model: SeverityModel, limit: float = REJECT
     ``docs``, and the columns named in ``keep``. A null or blank text has severity 0."""
 
     score = F.pandas_udf(lambda texts: texts.map(model.severity, na_action=None).astype("float64"), "double")
-    return docs.withColumn("graded_severity", score(F.col("text").cast("string"))).select(
+    return in_small_batches(docs).withColumn("graded_severity", score(F.col("text").cast("string"))).select(
         "doc_id",
         F.col("graded_severity").alias("severity"),
         (F.col("graded_severity") >= limit).alias("toxic"),
