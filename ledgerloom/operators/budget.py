@@ -74,7 +74,7 @@ def budget_months(cells: DataFrame, sheet: str = BUDGET_SHEET, aliases: DataFram
     values = s.filter(F.col("row") >= FIRST_DATA_ROW).select(
         "path", "period", "row", "col", sheet_number(F.col("number")).alias("amount")
     ).filter(F.col("amount").isNotNull())
-    joined = values.join(F.broadcast(columns), ["path", "col"]).join(labels, ["path", "row"])
+    joined = values.join(columns, ["path", "col"]).join(labels, ["path", "row"])
     return joined.groupBy("period", "entity", "label", "measure").agg(F.sum("amount").alias("amount"))
 
 

@@ -242,13 +242,15 @@ def computed_tax(lines: DataFrame, tax_rates: DataFrame, cfg: CloseConfig = DEFA
 
     per = sci.groupBy("entity", "period").agg(
         (side("amount_local", income) - side("amount_local", expense)).cast(MONEY).alias("pbt_local"),
-        F.sum(F.when(income | expense, F.col("amount_group"))).alias("_any_group"),
+        # Group profit is unknown if there are income or expense rows but none has a rate.
+        (F.count_if(income | expense) > F.lit(0)).alias("_has_profit"),
+        F.count_if((income | expense) & F.col("amount_group").isNotNull()).alias("_known"),
         F.coalesce(F.sum(F.when(income, F.col("amount_group"))), F.lit(0)).alias("_inc_g"),
         F.coalesce(F.sum(F.when(expense, F.col("amount_group"))), F.lit(0)).alias("_exp_g"),
         booked("amount_local").cast(MONEY).alias("booked_local"),
         F.coalesce(F.sum(F.when(is_tax, F.col("amount_group"))), F.lit(0)).cast(GROUP_MONEY).alias("_booked_g"),
     )
-    pbt_group = F.when(F.col("_any_group").isNull(), F.lit(None)).otherwise(F.col("_inc_g") - F.col("_exp_g"))
+    pbt_group = F.when(F.col("_has_profit") & (F.col("_known") == 0), F.lit(None)).otherwise(F.col("_inc_g") - F.col("_exp_g"))
     per = per.withColumn("_pbt_g", pbt_group.cast(GROUP_MONEY))
     rates = dims.tax_rate_table(tax_rates)
     joined = per.join(rates, ["entity", "period"], "inner")

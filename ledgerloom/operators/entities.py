@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.session import materialize
+
 
 def entity_ownership_chain(entities: DataFrame, checkpoint_every: int = 8) -> DataFrame:
     """Ultimate parent, depth and path of every register row.
@@ -35,7 +37,7 @@ def entity_ownership_chain(entities: DataFrame, checkpoint_every: int = 8) -> Da
             (F.col("in_cycle") | repeat).alias("in_cycle"),
         )
         if checkpoint_every and (round_no + 1) % checkpoint_every == 0:
-            walks = walks.checkpoint()
+            walks = materialize(walks)
         if walks.filter(F.col("next").isNotNull()).limit(1).count() == 0:
             break
     return walks.select(

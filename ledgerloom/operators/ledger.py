@@ -36,15 +36,14 @@ def clean_ledger(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def dedupe_entries(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per (entity, entry_no): the greatest copy of ``columns``.
+    """One row per (entity, entry_no) with ``columns``.
 
-    Copies are identical, so any copy serves; taking the greatest keeps the choice
-    deterministic, which lets Spark reuse this shuffle wherever the same ledger feeds
-    several branches of one plan (a ``first()``-based de-duplication would not).
+    Copies of an entry are identical, so the distinct rows are the entries. That is a hash
+    aggregation without a sort, and deterministic, which lets Spark reuse the shuffle
+    wherever the same ledger feeds several branches of one plan.
     """
     rest = [c for c in dict.fromkeys(columns) if c not in LEDGER_KEY]
-    picked = entries.groupBy(*LEDGER_KEY).agg(F.max(F.struct(*rest)).alias("_copy"))
-    return picked.select(*LEDGER_KEY, *[F.col(f"_copy.{c}").alias(c) for c in rest])
+    return entries.select(*LEDGER_KEY, *rest).distinct()
 
 
 def last_month(df: DataFrame, date_col: str) -> Column:
@@ -175,12 +174,13 @@ def descriptive_balances(entries: DataFrame) -> DataFrame:
     )
 
 
-def accrual_cumulative(overlay: DataFrame) -> DataFrame:
+def accrual_cumulative(overlay: DataFrame, through: Column | None = None) -> DataFrame:
     """Cumulative accrual overlay per (entity, account, description, period).
 
     Every overlay row counts as given. Keys run from their first accrual month to the
-    last accrual month overall.
+    last accrual month overall, or to the month ``through`` if that is later.
     """
+    last = overlay.select(F.max(month_of_period("period"))).scalar()
     monthly = monthly_movements(
         overlay,
         ["entity", "account", "description"],
@@ -191,7 +191,7 @@ def accrual_cumulative(overlay: DataFrame) -> DataFrame:
         monthly,
         ["entity", "account", "description"],
         ["amount_local"],
-        overlay.select(F.max(month_of_period("period"))).scalar(),
+        last if through is None else F.greatest(last, through),
     )
     return balances.select(
         "entity", "account", "description", "period", "period_end",

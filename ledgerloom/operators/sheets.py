@@ -79,7 +79,7 @@ def tb_headers(cells: DataFrame, header_rows: int = 12, header_cols: int = 14) -
 def tb_rows(cells: DataFrame, headers: DataFrame) -> DataFrame:
     """Account rows of every trial-balance sheet, one per (path, sheet, row), with the
     cell of each role pivoted into a column."""
-    body = cells.join(F.broadcast(headers.select("path", "sheet", "header_row").distinct()), ["path", "sheet"])
+    body = cells.join(headers.select("path", "sheet", "header_row").distinct(), ["path", "sheet"])
     body = body.filter(F.col("row") > F.col("header_row"))
     tagged = body.join(headers.select("path", "sheet", "role", "col"), ["path", "sheet", "col"], "inner")
 
@@ -195,7 +195,7 @@ def fx_rate_intake(cells: DataFrame, cfg: CloseConfig = DEFAULT, header_rows: in
         ).alias("in_period"),
         F.lower(F.trim(F.col("text"))).startswith("average").alias("is_average"),
     )
-    values = _number(rates).filter(F.col("number") != 0).join(F.broadcast(currency_cols), ["path", "col"], "inner")
+    values = _number(rates).filter(F.col("number") != 0).join(currency_cols, ["path", "col"], "inner")
     values = values.filter(F.col("row") > F.col("header_row")).join(first, ["path", "row"], "inner")
     picked = values.groupBy("path", "period", "currency").agg(
         F.max_by(F.when(F.col("in_period"), F.col("number")), F.when(F.col("in_period"), F.col("row"))).alias("closing"),
@@ -254,7 +254,7 @@ def statement_columns(cells: DataFrame, entities: DataFrame, min_entities: int =
 def statement_row_labels(cells: DataFrame, columns: DataFrame) -> DataFrame:
     """Marker (column A) and label (column B) of every row below the entity row."""
     sheets = columns.select("path", "sheet", "statement", "header_row").distinct()
-    rows = cells.filter(F.col("col") <= 2).join(F.broadcast(sheets), ["path", "sheet"]).filter(
+    rows = cells.filter(F.col("col") <= 2).join(sheets, ["path", "sheet"]).filter(
         F.col("row") > F.col("header_row")
     )
     return rows.groupBy("path", "period", "sheet", "statement", "row").agg(
@@ -266,7 +266,7 @@ def statement_row_labels(cells: DataFrame, columns: DataFrame) -> DataFrame:
 def statement_values(cells: DataFrame, columns: DataFrame) -> DataFrame:
     """Numbers under the entity and TOTAL columns: (path, sheet, row, entity, is_total, number)."""
     cols = columns.select("path", "sheet", "header_row", "col", "entity", "is_total")
-    vals = _number(cells).join(F.broadcast(cols), ["path", "sheet", "col"]).filter(F.col("row") > F.col("header_row"))
+    vals = _number(cells).join(cols, ["path", "sheet", "col"]).filter(F.col("row") > F.col("header_row"))
     return vals.select("path", "sheet", "row", "entity", "is_total", "number")
 
 

@@ -13,6 +13,7 @@ from ledgerloom.operators import consolidation as cons
 from ledgerloom.operators import dimensions as dims
 from ledgerloom.operators import ledger, reports, restatement
 from ledgerloom.operators.close import Close
+from ledgerloom.operators.ledger import last_month
 from ledgerloom.sources.tables import Tables
 
 
@@ -77,7 +78,12 @@ def account_trial_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Debit-positive trial balance per entity, period and account."""
     t = Tables(spark, folder)
     c = Close(t)
-    return reports.account_trial_balance(c.translated(), c.descriptive(), t.accrual_overlay, t.line_catalogue, t.gl_accounts)
+    last_posting = F.greatest(
+        last_month(t.ledger_entries, "posting_date"), last_month(t.descriptive_entries, "posting_date")
+    )
+    return reports.account_trial_balance(
+        c.translated(), c.descriptive(), t.accrual_overlay, t.line_catalogue, t.gl_accounts, last_posting
+    )
 
 
 def entity_income_statement(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import MONEY
 
-# Most columns an export line may have.
-MAX_FIELDS = 24
 # Header names (lower-cased) of the fields read from an export.
 DEFAULT_FIELDS = {"entity": "entity", "period": "period", "line": "line_code", "amount": "amount_group"}
 
@@ -52,10 +50,12 @@ def export_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Da
     ).load(folder)
     text = files.select("path", decode_text(F.col("content")).alias("text"))
     lines = text.select("path", F.posexplode(F.split("text", r"\r\n|\n|\r")).alias("line_no", "line"))
-    schema = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
+    # A line has at most one field more than it has commas.
+    width = lines.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
+    schema = ", ".join(f"c{i} string" for i in range(width))
     parsed = lines.filter(F.trim("line") != "").select(
         "path", "line_no", F.from_csv("line", schema).alias("p")
-    ).select("path", "line_no", F.array(*[F.col(f"p.c{i}") for i in range(MAX_FIELDS)]).alias("fields"))
+    ).select("path", "line_no", F.array(*[F.col(f"p.c{i}") for i in range(width)]).alias("fields"))
     first = parsed.groupBy("path").agg(F.min("line_no").alias("_head"))
     header = parsed.join(first, "path").filter(F.col("line_no") == F.col("_head")).select(
         "path", F.transform("fields", lambda f: F.lower(F.trim(f))).alias("header")
