@@ -22,14 +22,13 @@ WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MAX_PASSES = 2
 KEY_RANGES = 4096
-_BLANKS = r"[\x20\x09-\x0D]+"
 _SYMBOLS = "#*$%&|<>"
 
 
 def word_count(text: Column) -> Column:
     """Words between blanks, tabs and line ends; 0 for null."""
-    parts = F.split(F.trim(F.regexp_replace(text, _BLANKS, " ")), " ")
-    return F.coalesce(F.when(F.length(F.trim(F.translate(text, "\t\n\x0b\f\r", "     "))) > 0, F.size(parts)), F.lit(0)).cast("long")
+    parts = F.split(F.translate(text, "\t\n\x0b\f\r", "     "), " ")
+    return F.coalesce(F.size(F.array_remove(parts, "")), F.lit(0)).cast("long")
 
 
 def quality_weight(text: Column) -> Column:
