@@ -105,6 +105,12 @@ def learn_severity(docs: DataFrame, grades: DataFrame, per_grade: int = SAMPLE_P
     if len(totals) < 2:
         return SeverityModel({}, ())
     levels = {grade: level for level, grade in enumerate(sorted(totals))}
+    # A share of each grade that holds twice the rows wanted; only these are ordered.
+    place = F.expr("pmod(xxhash64(labelled_id), 1000000000)") / 1e9
+    near = F.lit(False)
+    for grade, count in totals.items():
+        near = near | ((F.col("grade") == grade) & (place < 2 * per_grade / count))
+    known = known.where(near)
     by_hash = Window.partitionBy("grade").orderBy(F.xxhash64("labelled_id"), "labelled_id")
     chosen = known.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_grade).drop("place")
     sample = (
