@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import in_parts, in_small_batches
 from ledgerloom.llm.byte_bpe import encoding_of
+from ledgerloom.session import materialize
 
 # Lengths are summed in ranges of this many first, so that no task orders all of them.
 RANGE = 1024
@@ -40,7 +41,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     and share (documents up to that length, 0 to 1: the first row with share >= q is the
     quantile q). Null lengths are left out; an empty input gives an empty table.
     """
-    counted = (
+    # Both the ranges and the lengths read the counts; the texts are encoded once.
+    counted = materialize(
         lengths.where(F.col("n_tokens").isNotNull())
         .groupBy("n_tokens")
         .agg(F.count(F.lit(1)).alias("n_docs"))
