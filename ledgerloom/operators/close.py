@@ -8,6 +8,8 @@ trial balance needs (tax, reserve, net profit) all read one aggregate at
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,11 +107,25 @@ def translated_balances(
 ) -> DataFrame:
     """Cumulative balance of every ledger account at each month end, mapped to a
     statement line, signed for presentation and translated to the group currency."""
-    balances = ledger.ledger_balances(entries)
+    return translate(ledger.ledger_balances(entries), account_map, catalogue, entities, fx_rates, cfg)
+
+
+def translate(
+    balances: DataFrame,
+    account_map: DataFrame,
+    catalogue: DataFrame,
+    entities: DataFrame,
+    fx_rates: DataFrame,
+    cfg: CloseConfig = DEFAULT,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Month-end balances (entity, account, period, period_end, amount_local) mapped,
+    signed and translated; the columns in ``keep`` are carried along."""
     mapped = attach_statement_lines(map_accounts(balances, account_map), catalogue)
     priced = attach_rates(mapped, entities, fx_rates)
     presentation = money(F.col("amount_local") * _sign())
     return priced.select(
+        *keep,
         "entity",
         "account",
         "period",
@@ -362,6 +378,11 @@ class Close:
         return self._stage("translated", lambda: translated_balances(
             t.ledger_entries, t.account_map, t.line_catalogue, t.entity_register, t.fx_rates, self.cfg))
 
+    def hold_balances(self) -> None:
+        """Compute the account-month balances once, for runs that build many reports."""
+        self._stages["translated"] = materialize(self.translated())
+        self._stages["descriptive"] = materialize(self.descriptive())
+
     def descriptive(self) -> DataFrame:
         t = self.t
         return self._stage("descriptive", lambda: descriptive_translated(

@@ -99,22 +99,25 @@ def cumulative_balances(
     )
 
 
-def ledger_balances(entries: DataFrame) -> DataFrame:
+def ledger_balances(entries: DataFrame, by: Sequence[str] = (), through: Column | None = None) -> DataFrame:
     """Cumulative debit-positive balance per (entity, account, period) of the standard ledger.
 
     Keys run from their first posting month to the last month with any posting in the
-    ledger. Columns: entity, account, period, period_end, amount_local.
+    ledger, or to the month ``through``. Columns: entity, account, period, period_end,
+    amount_local. Further ledger columns ``by`` split the balances and come first.
     """
-    clean = clean_ledger(entries, ["gl_account_no", "posting_date", "amount"])
+    keys = [*by, "entity", "account"]
+    last = last_month(entries, "posting_date") if through is None else through
+    clean = clean_ledger(entries, ["gl_account_no", "posting_date", "amount", *by])
     monthly = monthly_movements(
         clean.withColumnRenamed("gl_account_no", "account"),
-        ["entity", "account"],
+        keys,
         {"amount_local": F.col("amount")},
         F.trunc("posting_date", "month"),
     )
-    balances = cumulative_balances(monthly, ["entity", "account"], ["amount_local"], last_month(entries, "posting_date"))
+    balances = cumulative_balances(monthly, keys, ["amount_local"], last)
     return balances.select(
-        "entity", "account", "period", "period_end", F.col("amount_local").cast(MONEY).alias("amount_local")
+        *keys, "period", "period_end", F.col("amount_local").cast(MONEY).alias("amount_local")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import consolidation as cons
 from ledgerloom.operators import dimensions as dims
-from ledgerloom.operators import ledger, reports, restatement
+from ledgerloom.operators import intercompany, ledger, reports, restatement
 from ledgerloom.operators.close import Close
 from ledgerloom.operators.ledger import last_month
 from ledgerloom.sources.tables import Tables
@@ -143,6 +143,14 @@ def management_pl(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def intercompany_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Receivables and payables between group companies, side by side per month."""
+    t = Tables(spark, folder)
+    return intercompany.intercompany_matching(
+        t.ledger_entries, t.account_map, t.line_catalogue, t.entity_register, t.fx_rates
+    )
+
+
 def entity_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Entity register with a surrogate key."""
     return dims.entity_dimension(Tables(spark, folder).entity_register)

@@ -441,3 +441,43 @@ rf as (
 )
 select tb.*, rf.restated_from from tb, rf where tb.period >= rf.restated_from
 """
+
+# Receivables and payables per pair, from the entries that name a partner.
+INTERCOMPANY_MATCHING_SQL = """
+with named as (
+  select distinct entity, entry_no, trim(ic_partner_code) as partner, gl_account_no as account, posting_date, amount
+  from ledger_entries
+  where trim(ic_partner_code) <> '' and not coalesce(lower(trim(reversed)) in ('true', 't', '1'), false)
+),
+months as (
+  select last_day(cast(unnest(generate_series(min(date_trunc('month', posting_date)),
+                  max(date_trunc('month', posting_date)), interval 1 month)) as date)) as e from ledger_entries
+),
+bal as (
+  select n.entity, n.partner, n.account, m.e, sum(n.amount) as amount
+  from months m join named n on n.posting_date <= m.e group by all
+),
+rate as (
+  select currency, period, max(rate_to_group) as r from fx_rates where rate_type = 'CLOSING' group by all
+),
+priced as (
+  select strftime(b.e, '%Y-%m') as period, a.line_code, b.entity, b.partner,
+         b.amount * l.sign_multiplier * case when c.functional_ccy = 'EUR' then 1 else r.r end as g
+  from bal b
+  join account_map a on a.entity = b.entity and a.account = b.account and b.e between a.effective_from and a.effective_to
+  join line_catalogue l on l.line_code = a.line_code and l.catalogue = 'STATEMENT'
+  left join entity_register c on c.entity_code = b.entity
+  left join rate r on r.currency = c.functional_ccy and r.period = strftime(b.e, '%Y-%m')
+  where a.line_code in ('intercompany_receivable', 'intercompany_payable')
+),
+pairs as (
+  select period, case when line_code = 'intercompany_receivable' then entity else partner end as creditor,
+         case when line_code = 'intercompany_receivable' then partner else entity end as debtor,
+         cast(coalesce(sum(g) filter (where line_code = 'intercompany_receivable'), 0) as decimal(20,4)) as receivable_group,
+         cast(coalesce(sum(g) filter (where line_code = 'intercompany_payable'), 0) as decimal(20,4)) as payable_group
+  from priced where g is not null group by all
+)
+select *, cast(receivable_group - payable_group as decimal(20,4)) as difference,
+       abs(receivable_group - payable_group) <= 1 as matched
+from pairs
+"""

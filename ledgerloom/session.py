@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC dates, AQE for runtime re-planning
@@ -34,12 +36,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage; ``fallback`` is only used when
-    the setting is absent (local runs and tests) and is then recorded in the session.
+    On a cluster this must be set to shared storage. ``fallback`` is only used when the
+    setting is absent and is then recorded in the session; without one, a local session
+    takes a new temporary folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current
+    if fallback is None and spark.sparkContext.master.startswith("local"):
+        fallback = tempfile.mkdtemp(prefix="ledgerloom-")
     if fallback is None:
         raise RuntimeError("spark.checkpoint.dir is not set; give a shared folder")
     spark.conf.set("spark.checkpoint.dir", fallback)

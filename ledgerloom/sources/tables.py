@@ -21,6 +21,8 @@ TABLE_NAMES = (
     "manual_journals",
     "budget_lines",
     "workbook_cells",
+    "budget_cells",
+    "budget_rules",
 )
 
 

@@ -32,6 +32,7 @@ CASES = [
     (q.statement_line_dimension, sql.STATEMENT_LINE_DIMENSION_SQL),
     (q.entity_trial_balance, sql.ENTITY_TRIAL_BALANCE_SQL),
     (q.restated_close, sql.RESTATED_CLOSE_SQL),
+    (q.intercompany_matching, sql.INTERCOMPANY_MATCHING_SQL),
 ]
 
 
