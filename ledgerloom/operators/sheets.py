@@ -377,13 +377,22 @@ def check_extract_coverage(cells: DataFrame, statement_rows: DataFrame) -> DataF
     )
 
 
-def check_statement_totals(cells: DataFrame, statement_rows: DataFrame, entities: DataFrame, min_entities: int = 3) -> DataFrame:
+def check_statement_totals(
+    cells: DataFrame,
+    statement_rows: DataFrame,
+    entities: DataFrame,
+    catalogue: DataFrame,
+    min_entities: int = 3,
+    cfg: CloseConfig = DEFAULT,
+) -> DataFrame:
     """Detail rows against the stated totals of each statement sheet, per entity column.
 
     Every row whose label starts with 'total' closes a section holding the detail
-    rows since the previous total row. Per (path, statement, section, entity): the
-    detail sum, the stated total, their difference, and the part of the detail sum on
-    labels that map to no line.
+    rows since the previous total row. A total without detail rows of its own that names
+    a category of lines, such as 'Total assets' below the totals of its parts, is compared
+    with all rows of that category; taxation is no part of total expenses. Per (path,
+    statement, section, entity): the detail sum, the stated total, their difference, and
+    the part of the detail sum on labels that map to no line.
     """
     columns = statement_columns(cells, entities, min_entities)
     labels = statement_row_labels(cells, columns)
@@ -407,6 +416,15 @@ def check_statement_totals(cells: DataFrame, statement_rows: DataFrame, entities
         ),
     )
     out = sums.join(totals, ["path", "statement", "section", "entity"], "left")
+    categories = dims.statement_lines(catalogue).filter(F.col("line_code") != cfg.taxation_line).select(
+        "line_code", F.concat(F.lit("total "), norm_text("category_l1")).alias("_total")
+    )
+    by_category = statement_rows.join(F.broadcast(categories), "line_code").groupBy(
+        "path", "period", "statement", "entity", "_total"
+    ).agg(money(F.sum("amount_reported")).alias("detail_total"), money(F.lit(0)).alias("unmapped_amount"))
+    own_rows = detail.select("path", "statement", "section").distinct()
+    grand = totals.join(own_rows, ["path", "statement", "section"], "left_anti").withColumn("_total", norm_text("total_label"))
+    out = out.unionByName(grand.join(by_category, ["path", "statement", "entity", "_total"]).select(*out.columns))
     return out.select(
         "path", "period", "statement", "section", "total_label", "entity", "detail_total", "stated_total",
         money(F.col("detail_total") - F.col("stated_total")).alias("difference"), "unmapped_amount",

@@ -57,4 +57,4 @@ def check_statement_totals(spark: SparkSession, folder: str, min_entities: int =
     """Reported detail rows against the stated totals."""
     t = Tables(spark, folder)
     rows = reported_statements(spark, folder, min_entities)
-    return sheets.check_statement_totals(t.workbook_cells, rows, t.entity_register, min_entities)
+    return sheets.check_statement_totals(t.workbook_cells, rows, t.entity_register, t.line_catalogue, min_entities)

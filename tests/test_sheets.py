@@ -5,9 +5,11 @@ statement jobs are checked on the sf0.1 cell table (which stays small)."""
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import pytest
 
+from ledgerloom.operators import sheets
 from ledgerloom.plans import sheet_queries as q
 from ledgerloom.plans import sheet_sql as sql
 from tests.compare import assert_same
@@ -52,3 +54,31 @@ def test_two_entity_sheets_need_a_lower_minimum(spark):
     folder = os.path.join(data_root(), "sf0.01")
     assert q.reported_statements(spark, folder).count() == 0
     assert q.reported_statements(spark, folder, min_entities=2).count() > 0
+
+
+def test_totals_of_totals_are_compared_by_category(spark):
+    """A made-up balance sheet whose grand total is 5 too high for one entity."""
+    names = ("E1", "E2", "E3")
+    rows = [("", "", None), ("x", "Cash", 10), ("", "Total current assets", 10), ("x", "Plant", 20), ("x", "Unknown", 1),
+            ("", "Total other assets", 21), ("", "Total assets", 30), ("", "Total", 1)]
+    cells = [("p", "2025-01", "SFP", 1, c, "s", name, None) for c, name in enumerate(names, 3)]
+    for r, (marker, label, number) in enumerate(rows[1:], 2):
+        cells += [("p", "2025-01", "SFP", r, 1, "s", marker, None), ("p", "2025-01", "SFP", r, 2, "s", label, None)]
+        cells += [("p", "2025-01", "SFP", r, c, "n", None, Decimal(number + 5 * (label == "Total assets" and c == 4)))
+                  for c in (3, 4, 5)]
+    cells = spark.createDataFrame(
+        cells, "path string, period string, sheet string, row int, col int, kind string, text string, number decimal(30,10)")
+    catalogue = spark.createDataFrame(
+        [("STATEMENT", "cash", "SFP", 1, 1, "ASSETS", None, None, "Cash", None),
+         ("STATEMENT", "plant", "SFP", 1, 2, "ASSETS", None, None, "Plant", None)],
+        "catalogue string, line_code string, statement_type string, sign_multiplier int, line_order int, category_l1 string, "
+        "category_l2 string, category_l3 string, line_label string, tb_category string")
+    entities = spark.createDataFrame([(n,) for n in names], "entity_code string")
+    reported = sheets.reported_statements(cells, catalogue, entities)
+    out = sheets.check_statement_totals(cells, reported, entities, catalogue)
+    got = {(r.total_label, r.entity): (r.detail_total, r.difference, r.unmapped_amount) for r in out.collect()}
+    assert len(got) == 9
+    assert got["Total current assets", "E2"] == (10, 0, 0)
+    assert got["Total other assets", "E1"] == (21, 0, 1)
+    assert got["Total assets", "E1"] == (30, 0, 0)
+    assert got["Total assets", "E2"] == (30, -5, 0)
