@@ -5,11 +5,13 @@ signature: a shingle falls into the bin that the top of its hash names, and each
 its smallest. Empty bins borrow from a bin drawn by a hash of their own, so that two
 signatures agree in a bin as often as their sets overlap.
 
-Bands of bins form buckets. Every text of a bucket is paired with one centre of the
-bucket, not with every other text, which keeps the number of pairs linear. Pairs are
-confirmed on the full sets. Buckets whose texts still lie in several groups are dealt with
-again: first around the text that has proved to have most links, then in finer buckets of
-two and three bands, where texts that merely share a passage no longer meet.
+Bands of bins form buckets. Every text of a bucket is first paired with one centre of the
+bucket, not with every other text, which joins large groups with few pairs; then again
+around the text that has proved to have most links. Pairs are confirmed on the full sets.
+
+Texts whose buckets still hold several groups are compared across these groups by their
+rarest shingles. Sets that overlap enough share one of them, while texts that merely share
+a passage or a template do not, so this finds every link that the centres have left.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ from ledgerloom.session import materialize
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
-# Bands in a bucket's key, round by round.
-ROUNDS = (1, 1, 2, 3)
+# Rounds of pairs around centres.
+CENTRE_ROUNDS = 2
 _MIX = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) | 1 for k in range(1, 8)], np.uint64)
 # For each bin, all bins in the order in which it borrows from them.
 _DONORS = np.array([np.random.default_rng(b).permutation(BINS) for b in range(BINS)])
@@ -103,13 +105,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= percent * union).select("a", "b")
 
 
-def _placed(nodes: DataFrame, width: int, links: DataFrame | None, groups: DataFrame | None) -> DataFrame:
+def _placed(nodes: DataFrame, links: DataFrame | None, groups: DataFrame | None) -> DataFrame:
     """Texts of ``nodes`` by bucket, where a bucket's texts lie in several groups: bucket,
     id, n (size of the set), own (group) and degree (number of links)."""
-    keys = F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda i: F.xxhash64(*[F.get("bands", (i + k) % BANDS) for k in range(width)]),
-    )
     known = nodes.select("id", "n", "bands").withColumn("own", F.col("id")).withColumn("degree", F.lit(0))
     if links is not None:
         degree = links.select(F.explode(F.array("a", "b")).alias("linked")).groupBy("linked").count()
@@ -118,7 +116,7 @@ def _placed(nodes: DataFrame, width: int, links: DataFrame | None, groups: DataF
             .join(degree, F.col("id") == F.col("linked"), "left")
             .select("id", "n", "bands", F.coalesce("component", "id").alias("own"), F.coalesce("count", F.lit(0)).alias("degree"))
         )
-    members = known.select("id", "n", "own", "degree", F.explode(keys).alias("bucket"))
+    members = known.select("id", "n", "own", "degree", F.explode("bands").alias("bucket"))
     several = members.groupBy("bucket").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
     return members.join(several.select("bucket"), "bucket", "left_semi")
 
@@ -137,6 +135,63 @@ def _around_centres(placed: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _by_rare_shingles(placed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of the texts in ``placed`` that lie in different groups, among them all
+    whose sets overlap by ``percent`` of their union or more.
+
+    Shingles have one order for all texts, rare ones first. From the first shingle that two
+    linked sets share, both go on for at least the size of their overlap; ``rest`` is how
+    far a set goes on. Shingles of one group only cannot link it to another and are left
+    out. Nearly all texts with a common shingle may lie in one group: its texts are paired
+    with those outside it, not with each other.
+    """
+    texts = placed.select(F.col("id").alias("met"), "own").distinct()
+    sets = docs.join(texts.select("met"), F.col("doc_id") == F.col("met"), "left_semi").mapInPandas(
+        _sets, "id long, shingles array<long>"
+    )
+    # Rows that repeat an id are sets of their own.
+    sets = materialize(sets.join(texts, F.col("id") == F.col("met")).select(
+        F.monotonically_increasing_id().alias("row"), "id", "own", "shingles"
+    ))
+    held = sets.select("row", "own", F.explode("shingles").alias("shingle"))
+    across = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses"), F.min("own").alias("low"), F.max("own").alias("high"))
+    ordered = (
+        held.select("row", "shingle")
+        .join(across.where("low < high").select("shingle", "uses"), "shingle")
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("shared"))
+    )
+    starts = materialize(
+        sets.select("row", "id", "own", F.size("shingles").cast("long").alias("n"))
+        .join(ordered, "row")
+        .where(100 * F.size("shared") >= percent * F.col("n"))
+        .select("id", "own", "n", F.size("shared").alias("k"), F.posexplode("shared").alias("at", "held"))
+        .select("id", "own", "n", (F.col("k") - F.col("at")).cast("long").alias("rest"), F.col("held.shingle").alias("shingle"))
+        .where(100 * F.col("rest") >= percent * F.col("n"))
+    )
+    largest = (
+        starts.groupBy("shingle", "own").count()
+        .groupBy("shingle")
+        .agg(F.max(F.struct("count", "own")).alias("most"), F.count(F.lit(1)).alias("groups"))
+        .where("groups > 1")
+        .select("shingle", F.col("most.own").alias("main"))
+    )
+    sided = starts.join(largest, "shingle").withColumn("inside", F.col("own") == F.col("main"))
+    # The smaller set of a pair has to share an even rarer shingle than the larger.
+    small = sided.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("n")).select(
+        "shingle", F.col("id").alias("a"), F.col("own").alias("own_a"), F.col("n").alias("n_a"), F.col("rest").alias("rest_a"),
+        F.explode(F.when(F.col("inside"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))).alias("inside"),
+    )
+    large = sided.select("shingle", "inside", F.col("id").alias("b"), "own", "n", "rest")
+    return (
+        small.join(large, ["shingle", "inside"])
+        .where((F.col("own_a") != F.col("own")) & (F.col("n_a") <= F.col("n")) & (100 * F.col("n_a") >= percent * F.col("n")))
+        .where((100 + percent) * F.least("rest_a", "rest") >= percent * (F.col("n_a") + F.col("n")))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) by near-equal text.
 
@@ -157,16 +212,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     )
     links = tried = groups = None
-    open_texts = nodes
-    for width in ROUNDS:
-        placed = materialize(_placed(open_texts, width, links, groups))
-        pairs = _around_centres(placed, percent)
+    for turn in range(CENTRE_ROUNDS + 1):
+        placed = materialize(_placed(nodes, links, groups))
+        pairs = _around_centres(placed, percent) if turn < CENTRE_ROUNDS else _by_rare_shingles(placed, docs, percent)
         pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         tried = pairs if tried is None else tried.unionByName(pairs)
         found = materialize(_confirmed(pairs, docs, percent))
         links = found if links is None else links.unionByName(found)
         groups = materialize(connected_components(links))
-        open_texts = nodes.join(placed.select(F.col("id").alias("met")).distinct(), F.col("id") == F.col("met"), "left_semi")
     named = nodes.join(groups, F.col("id") == F.col("node"), "left").select(
         F.col("print").alias("of"), F.coalesce("component", "id").alias("component")
     )

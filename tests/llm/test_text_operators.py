@@ -68,6 +68,21 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     assert minhash_dedup.near_duplicates(frame(spark, texts).where("false")).count() == 0
 
 
+def test_near_duplicates_within_a_family_of_almost_linked_texts(spark):
+    """Texts of one template, each linked to one other and just short of a link to the rest."""
+    rng = random.Random(11)
+    template = words(rng, 400)
+    rows = []
+    for pair in range(60):
+        own = words(rng, 8)
+        rows += [(2 * pair + side, f"{template} {own} {words(rng, 29)}") for side in (0, 1)]
+    sets = [set(minhash_dedup.shingle_set(t).tolist()) for _, t in rows]
+    linked = [(i, j) for i in range(120) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+    assert linked == [(i + 1, i) for i in range(0, 120, 2)]
+    found = minhash_dedup.near_duplicates(frame(spark, rows), percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_repeated_passages_equal_all_windows(spark, texts):
     rows = passage_dedup.remove_repeated_passages(frame(spark, texts), keep=("key", "kept_0")).collect()
     raw = [(i, (t or "").encode()) for i, t in texts]
