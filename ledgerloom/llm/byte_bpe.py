@@ -3,9 +3,11 @@
 A text is cut into chunks that overlap. Each chunk finds its own pre-token boundaries;
 those of a chunk that starts inside a word are wrong at first, but a pre-token depends
 only on the text from its start on, so from the first boundary that two neighbouring
-chunks share they agree for good. The text is cut there, and the pieces are encoded
-separately with the same ids as the whole. Where neighbours share no boundary (one
-unbroken run of characters), they are joined into one piece.
+chunks share they agree for good. The text is cut at the first shared boundary that does
+not follow white space, and the pieces are encoded separately with the same ids as the
+whole. White space is split by what follows it, so a piece must not end in it. Where
+neighbours share no such boundary (one unbroken run of characters), they are joined into
+one piece.
 
 Only texts longer than a chunk are dealt out; shorter ones are encoded where they are.
 """
@@ -58,8 +60,9 @@ def rank_path(folder: str | None = None) -> str:
 
 def boundaries(text: str, start: int, size: int, overlap: int) -> tuple[list[int], list[int]]:
     """Pre-token starts of the chunk [start, start + size + overlap), as positions in the
-    text: those in its first ``overlap`` characters, and those in its last. The last
-    pre-token of a chunk that ends inside the text may be cut short and has no successor."""
+    text: those in its first ``overlap`` characters, and those in its last that do not
+    follow white space. The last pre-token of a chunk that ends inside the text may be cut
+    short and has no successor."""
     end = min(len(text), start + size + overlap)
     head, tail = [], []
     for match in regex.finditer(PATTERN, text[start:end]):
@@ -71,7 +74,7 @@ def boundaries(text: str, start: int, size: int, overlap: int) -> tuple[list[int
     if end < len(text):
         # The last two: one may be cut short, and white space before it may be split anew.
         tail = tail[:-2]
-    return head, tail
+    return head, [at for at in tail if not text[at - 1].isspace()]
 
 
 def cut_points(ends: list[tuple[list[int], list[int]]]) -> list[int]:

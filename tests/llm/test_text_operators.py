@@ -121,6 +121,14 @@ def test_chunked_encoding_equals_whole_encoding(spark, texts):
     assert {r.decoded_sha256 for r in found if r.doc_id == 30} == {hashlib.sha256(b"").hexdigest()}
 
 
+def test_chunks_that_begin_after_a_blank_line(spark):
+    path = byte_bpe.rank_path()
+    rows = [(n, "a" * (98 - n) + "\n" * (2 + n) + "next words " * 20) for n in range(3)]
+    found = byte_bpe.encode_documents(frame(spark, rows), path, keep_ids=True, chunk_chars=100, overlap_chars=40).collect()
+    encoding = byte_bpe.encoding_of(path)
+    assert {r.doc_id: r.ids for r in found} == {i: encoding.encode_ordinary(t) for i, t in rows}
+
+
 def test_length_histogram_answers_every_limit(spark):
     lengths = [0, 3, 3, 7, 1500, 5000]
     rows = token_counts.length_histogram(spark.createDataFrame([(n,) for n in [*lengths, None]], "n_tokens long")).collect()
