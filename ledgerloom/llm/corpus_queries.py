@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import (
     byte_bpe,
+    decontamination,
     embedding_dedup,
     language_id,
     minhash_dedup,
@@ -82,3 +83,17 @@ def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Documents by encoded length, with totals for every context limit."""
     lengths = token_counts.encoded_lengths(_table(spark, folder, "documents"), byte_bpe.rank_path())
     return token_counts.length_histogram(lengths)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document belong to ten-word windows of benchmark items, and
+    a digest of the items that they come from."""
+    found = decontamination.find_benchmark_text(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc.doc_id",
+        "found.n_words",
+        "found.n_hit",
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("found.n_hit") > 0).alias("contaminated"),
+    )
