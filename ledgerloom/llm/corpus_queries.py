@@ -18,6 +18,7 @@ from ledgerloom.llm import (
     source_mix,
     token_counts,
     toxicity,
+    whitening,
 )
 from ledgerloom.sources.tables import read_table
 
@@ -85,6 +86,13 @@ def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.length_histogram(lengths)
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened principal components of every vector. A deviation that
+    outgrows a long is null."""
+    rows = whitening.whiten(_table(spark, folder, "embeddings"), components=4)
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document belong to ten-word windows of benchmark items, and
     a digest of the items that they come from."""
