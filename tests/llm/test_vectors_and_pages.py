@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from ledgerloom.llm import embedding_dedup, page_text
 
@@ -37,6 +38,32 @@ def plain(*lines):
     return "<body>" + "".join(f"<div>{line}</div>" for line in lines) + "</body>"
 
 
+@pytest.mark.parametrize(
+    ("html", "lines"),
+    [
+        ('<div class="content no-sidebar"><p>One</p><p>Two</p></div><div class="sidebar">Side</div>', ["One", "Two"]),
+        ('<p class="notice">Old<h2>Head</h2><p>Text of the story</p>', ["Head", "Text of the story"]),
+        ('<ul><li>One<li class="share">Tell<li>Two<ul><li>In</ul><li>Three</ul>', ["One", "Two", "In", "Three"]),
+        ('<div class="widget"><p>All of the text</p></div><p>Rest</p>', ["All of the text", "Rest"]),
+        ('<p>Short</p><div class="post-comments"><p>A very long comment</p></div>', ["Short"]),
+        ('<div class="ad">Buy</div><div id="main-menu">Go</div><p>A longer story</p>', ["A longer story"]),
+        ('<div class="page-header"><main><p>Story</p></main></div>', ["Story"]),
+        ('<table><tr><td>a<td class="ad">b<td>c<tr><td>d</table>', ["a", "c", "d"]),
+        ('<div>One <b>two<div>three</b> four</div> five</div> six', ["One two", "three four", "five", "six"]),
+        ('<p>One<script>x("</p>")</script> more</p>', ["One", "more"]),
+    ],
+)
+def test_names_and_missing_end_tags_hide_no_article_text(html, lines):
+    assert page_text.text_blocks(html)[0] == lines
+
+
+def test_pages_with_only_a_teaser_are_compared(spark):
+    teaser = "<aside><article>Read this</article></aside>"
+    pages = [(i, f"http://a.example/{i}", teaser + plain("Site name", story)) for i, story in enumerate(["One", "Two"])]
+    found = page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {0: "One", 1: "Two"}
+
+
 def test_article_text_without_the_rest(spark):
     pages = [
         (1, "http://a.example/1", ARTICLE),
