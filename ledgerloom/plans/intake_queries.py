@@ -3,11 +3,13 @@ decisions, a load check and the one-month incremental load."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import intake, sheets
-from ledgerloom.session import materialize
+from ledgerloom.session import checkpoint_dir, materialize
 from ledgerloom.sources.tables import Tables
 
 
@@ -40,9 +42,16 @@ class PackIntake:
         return intake.to_ledger_entries(emitted, self.t.ledger_entries, self.t.ledger_entries)
 
 
-def pack_intake(spark: SparkSession, folder: str) -> DataFrame:
-    """Ledger entries for every month loaded from the trial-balance sheets."""
-    return PackIntake(Tables(spark, folder)).entries()
+def _entry_store(spark: SparkSession, target: str | None) -> str:
+    return target or f"{checkpoint_dir(spark)}/sheet-entries-{uuid.uuid4().hex}"
+
+
+def pack_intake(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Ledger entries for every month loaded from the trial-balance sheets. They replace the
+    loaded entity-months of the stored ledger ``target`` (by default a new one), which is
+    returned as a whole."""
+    run = PackIntake(Tables(spark, folder))
+    return intake.store_entries(run.entries(), run.loaded, _entry_store(spark, target))
 
 
 def code_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,16 +66,20 @@ def load_check(spark: SparkSession, folder: str) -> DataFrame:
     return intake.load_check(run.lines, run.movements())
 
 
-def one_month_load(spark: SparkSession, folder: str, period: str | None = None) -> DataFrame:
-    """Ledger entries replacing one month (by default the latest pack's) so that the
-    ledger's cumulative balances equal that month's sheets."""
+def one_month_load(spark: SparkSession, folder: str, period: str | None = None, target: str | None = None) -> DataFrame:
+    """Ledger entries for one month (by default the latest pack's) such that the ledger's
+    cumulative balances equal that month's sheets. They replace the month, for entities
+    with a sheet, in the stored ledger ``target`` (by default a new one), which is returned
+    as a whole."""
     t = Tables(spark, folder)
     cells = t.workbook_cells
     month = cells.agg(F.max("period").alias("period")) if period is None else spark.createDataFrame(
         [(period,)], "period string"
     )
     moves = intake.month_load(sheets.tb_sheet_lines(cells), t.ledger_entries, month)
-    return intake.to_ledger_entries(moves, t.ledger_entries, t.ledger_entries, user="MONTH_LOAD")
+    entries = intake.to_ledger_entries(moves, t.ledger_entries, t.ledger_entries, user="MONTH_LOAD")
+    loaded = sheets.tb_sheets_loaded(cells).join(F.broadcast(month), "period", "left_semi")
+    return intake.store_entries(entries, loaded, _entry_store(spark, target))
 
 
 def accruals_from_cells(cells: DataFrame, ledger: DataFrame, chart: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
-"""File sinks and loads: reports as CSV/JSON, published marts, period replacement,
-guarded publishing, and statement exports in mixed encodings."""
+"""File sinks: reports as CSV or JSON, guarded publishing of one table, and rates by month."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,33 +20,6 @@ def export_report(df: DataFrame, path: str, fmt: str = "csv") -> str:
     return path
 
 
-def write_marts(frames: Mapping[str, DataFrame], target: str, layer: str = "marts") -> dict[str, str]:
-    """Publish each frame as a fully rebuilt Parquet table under target/layer/name."""
-    out = {}
-    for name, df in frames.items():
-        path = f"{target}/{layer}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        out[name] = path
-    return out
-
-
-def replace_periods(df: DataFrame, path: str, periods: Iterable[str], partition_cols: tuple[str, ...] = ("period",)) -> None:
-    """Idempotent load: replace only the given periods of a period-partitioned table.
-
-    Dynamic partition overwrite touches just the partitions that receive rows; the
-    rows written are restricted to ``periods`` so a reload never disturbs other months.
-    The caller materialises ``df`` first when it was derived from the same table.
-    """
-    wanted = list(periods)
-    rows = df.filter(F.col(partition_cols[0]).isin(*wanted))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
 def publish_if_valid(
     df: DataFrame, checks: Mapping[str, tuple[str, DataFrame]], target: str, dry_run: bool = False
 ) -> DataFrame:

@@ -159,7 +159,7 @@ def test_accrual_releases_and_quiet_months(spark):
         ("E2", "2025-02", 1, "5300", "Accrued power", 40.0, "Accruals"),   # E1 lists nothing: released
         ("E2", "2025-02", 2, "5300", "Accrued power", 2.0, "Accruals"),    # repeated key: summed
         # March: no entity lists accruals, so nothing moves.
-        ("E1", "2025-04", 1, "5200", "Accrued rent", 30.0, "derived: after - amount (Accruals)"),
+        ("E1", "2025-04", 1, "5200", "Accrued rent", 30.0, "netted less amount (Accruals)"),
     ]
     lines = spark.createDataFrame(
         [(e, p, r, a, d, d.lower(), float(v), t, f"TB {e}") for e, p, r, a, d, v, t in rows],
@@ -174,7 +174,7 @@ def test_accrual_releases_and_quiet_months(spark):
         ("E1", "2025-02", "5200"): (-100.0, intake.RELEASED),
         ("E1", "2025-02", "2050"): (100.0, intake.RELEASED),
         ("E2", "2025-02", "5300"): (42.0, "Accruals"),
-        ("E1", "2025-04", "5200"): (30.0, "derived: after - amount (Accruals)"),
+        ("E1", "2025-04", "5200"): (30.0, "netted less amount (Accruals)"),
         ("E2", "2025-04", "5300"): (-42.0, intake.RELEASED),
     }
 

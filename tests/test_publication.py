@@ -7,28 +7,43 @@ import os
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import balance_sheets, group_budget, lineage
 from ledgerloom.plans import close_queries, publication_queries
 from ledgerloom.sources.extracts import conform
+from ledgerloom.sources.stored import publish_together, read_published
 
 
 def test_a_blocking_check_leaves_the_earlier_tables(spark, small_dir, tmp_path):
     target = str(tmp_path)
     first = publication_queries.close_publication(spark, small_dir, error_checks=(), target=target)
     assert {r.published for r in first.collect()} == {True}
-    names = sorted(os.listdir(f"{target}/marts"))
-    assert len(names) == 8
-    published = spark.read.parquet(f"{target}/marts/group_balance_sheet")
+    (run,) = os.listdir(f"{target}/runs")
+    assert len(os.listdir(f"{target}/runs/{run}")) == 8
+    published = read_published(spark, target, "group_balance_sheet")
     assert published.exceptAll(close_queries.group_balance_sheet(spark, small_dir)).isEmpty()
-    files = {n: sorted(os.listdir(f"{target}/marts/{n}")) for n in names}
+    rows = published.count()
 
     blocked = publication_queries.close_publication(
         spark, small_dir, error_checks=("check_unmapped_accounts",), target=target).collect()
     assert {r.published for r in blocked} == {False}
     assert {r.check_name for r in blocked if r.status == "error"} == {"check_unmapped_accounts"}
-    assert files == {n: sorted(os.listdir(f"{target}/marts/{n}")) for n in names}
+    assert os.listdir(f"{target}/runs") == [run]
+    assert read_published(spark, target, "group_balance_sheet").count() == rows
+
+
+def test_a_run_that_breaks_off_leaves_all_earlier_tables(spark, tmp_path):
+    target, names = str(tmp_path), [f"table_{i}" for i in range(8)]
+    publish_together({name: spark.range(3) for name in names}, target)
+    broken = {name: spark.range(5) for name in names}
+    broken["table_4"] = spark.range(5).select(F.raise_error(F.lit("the run breaks off")).alias("id"))
+    with pytest.raises(Exception, match="the run breaks off"):
+        publish_together(broken, target)
+    assert {read_published(spark, target, name).count() for name in names} == {3}
+    publish_together({name: spark.range(7) for name in names}, target)
+    assert {read_published(spark, target, name).count() for name in names} == {7}
 
 
 CELLS = "path string, period string, sheet string, row int, col int, kind string, text string, number decimal(30,10)"
