@@ -11,6 +11,7 @@ class CloseConfig:
     taxation_line: str = "taxation"
     tax_recoverable_line: str = "tax_recoverable"
     translation_reserve_line: str = "translation_reserve"
+    retained_earnings_line: str = "retained_earnings"
     net_profit_line: str = "net_profit"
     investment_in_associate_line: str = "investment_in_associate"
     share_of_assoc_profit_line: str = "share_of_assoc_profit"

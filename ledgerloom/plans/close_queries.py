@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import consolidation as cons
 from ledgerloom.operators import dimensions as dims
-from ledgerloom.operators import intercompany, ledger, reports, restatement
+from ledgerloom.operators import fiscal_year, intercompany, ledger, reports, restatement
 from ledgerloom.operators.close import Close
 from ledgerloom.operators.ledger import last_month
 from ledgerloom.sources.tables import Tables
@@ -64,6 +64,12 @@ def entity_trial_balance(spark: SparkSession, folder: str) -> DataFrame:
     return _close(spark, folder).trial_balance()
 
 
+def fiscal_year_close(spark: SparkSession, folder: str, first_month: int = 1) -> DataFrame:
+    """Entity trial balance by financial year, beginning in ``first_month``, with the prior
+    year's figures."""
+    return fiscal_year.fiscal_year_close(Tables(spark, folder), first_month)
+
+
 def restated_close(spark: SparkSession, folder: str, since: str | None = None) -> DataFrame:
     """Entity trial balance rebuilt from the earliest month touched by entries loaded
     since the last close (by default, the latest extract's month), to replace those

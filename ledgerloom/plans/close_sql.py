@@ -481,3 +481,100 @@ select *, cast(receivable_group - payable_group as decimal(20,4)) as difference,
        abs(receivable_group - payable_group) <= 1 as matched
 from pairs
 """
+
+# The close by calendar year. In-year amounts are summed entry by entry; the steps after the
+# balances repeat those above on them.
+FISCAL_YEAR_CLOSE_SQL = CLOSE_STEPS_SQL + """
+, y_bal as (
+  select 'ledger' as source, b.entity, b.account, b.period, b.period_end, b.amount_local, b.amount_local as unsupplied, 0 as supplied,
+         coalesce(sum(c.amount), 0) as y_local, coalesce(sum(c.amount), 0) as y_unsupplied, 0 as y_supplied
+  from bal b left join clean c on c.entity = b.entity and c.account = b.account
+       and c.posting_date between date_trunc('year', b.period_end) and b.period_end
+  group by b.entity, b.account, b.period, b.period_end, b.amount_local
+  union all
+  select 'codeless', b.entity, b.account, b.period, b.period_end, b.amount_local, b.local_unsupplied, b.amount_group_supplied,
+         coalesce(sum(r.net_debit_credit), 0),
+         coalesce(sum(case when r.amount_group_supplied is null then r.net_debit_credit end), 0),
+         coalesce(sum(r.amount_group_supplied), 0)
+  from d_bal b left join d_rows r on r.entity = b.entity and r.description = b.description
+       and r.posting_date between date_trunc('year', b.period_end) and b.period_end
+  group by b.entity, b.account, b.period, b.period_end, b.amount_local, b.local_unsupplied, b.amount_group_supplied
+  union all
+  select 'accrual', b.entity, b.account, b.period, b.period_end, b.amount_local, b.amount_local, 0,
+         coalesce(sum(o.accrual_local), 0), coalesce(sum(o.accrual_local), 0), 0
+  from a_bal b left join accrual_overlay o on o.entity = b.entity and o.account = b.account and o.description = b.description
+       and o.period <= b.period and left(o.period, 4) = left(b.period, 4)
+  group by b.entity, b.account, b.description, b.period, b.period_end, b.amount_local
+),
+y_rows as (
+  select b.source, b.entity, b.period, m.line_code, sl.statement_type, sl.category_l1, coalesce(sl.sign_multiplier, 1) as sgn,
+         case when sl.statement_type = 'SCI' then y_local else amount_local end as l,
+         case when sl.statement_type = 'SCI' then y_unsupplied else unsupplied end as u,
+         cast(case when sl.statement_type = 'SCI' then y_supplied else supplied end as decimal(20,4)) as g,
+         cast(case when e.functional_ccy = 'EUR' or m.line_code is null then 1
+              when sl.statement_type = 'SFP' then coalesce(rp.closing, case when source = 'accrual' then 1 end)
+              when sl.statement_type = 'SCI' then coalesce(rp.average, case when source = 'accrual' then 1 end) end as decimal(16,10)) as rate
+  from y_bal b
+  left join account_map m on m.entity = b.entity and m.account = b.account
+       and b.period_end between m.effective_from and m.effective_to
+  left join sl on sl.line_code = m.line_code
+  left join entity_register e on e.entity_code = b.entity
+  left join rp on rp.currency = e.functional_ccy and rp.period = b.period
+  where source <> 'accrual' or sl.line_code is not null
+),
+y_lines as (
+  select entity, period, line_code, statement_type, category_l1, sgn, sum(cast(l * sgn as decimal(20,4))) as amount_local,
+         cast(sum(case when source = 'accrual' then cast(cast(u * sgn as decimal(20,4)) * rate as decimal(20,4))
+                       when source = 'codeless' then cast(g * sgn + coalesce(cast(u * sgn as decimal(20,4)) * rate, 0) as decimal(30,14))
+                       else cast(cast(u * sgn as decimal(20,4)) * rate as decimal(30,14)) end) as decimal(30,14)) as amount_group
+  from y_rows group by all
+),
+y_sums as (
+  select entity, period,
+         sum(case when line_code = 'taxation' then 0 when category_l1 = 'INCOME' then amount_local else -amount_local end) as pbt_l,
+         case when count(case when line_code <> 'taxation' then amount_group end) > 0 or count(case when line_code <> 'taxation' then 1 end) = 0 then
+           coalesce(sum(case when line_code = 'taxation' then 0 when category_l1 = 'INCOME' then amount_group else -amount_group end), 0) end as pbt_g,
+         coalesce(sum(amount_local) filter (where line_code = 'taxation'), 0) as tax_l,
+         coalesce(sum(amount_group) filter (where line_code = 'taxation'), 0) as tax_g
+  from y_lines where statement_type = 'SCI' group by all
+),
+y_tax as (
+  select s.entity, s.period, cast(cast(pbt_l as decimal(20,4)) * cast(tax_rate as decimal(7,6)) - tax_l as decimal(20,4)) as l,
+         cast(cast(pbt_g as decimal(28,12)) * cast(tax_rate as decimal(7,6)) - tax_g as decimal(20,4)) as g
+  from y_sums s join tr on tr.entity = s.entity and tr.period = s.period
+),
+y_profit as (
+  select p.entity, p.period, cast(coalesce(pbt_l - tax_l, 0) - coalesce(t.l, 0) as decimal(20,4)) as l,
+         cast(coalesce(coalesce(pbt_g, 0) - tax_g, 0) - coalesce(t.g, 0) as decimal(20,4)) as g, t.l as top_l, t.g as top_g
+  from (select distinct entity, period from y_lines) p
+  left join y_sums s on s.entity = p.entity and s.period = p.period
+  left join y_tax t on t.entity = p.entity and t.period = p.period
+),
+y_ends as (
+  select * from y_profit qualify row_number() over (partition by entity, left(period, 4) order by period desc) = 1
+),
+y_parts as (
+  select entity, period, line_code, amount_local, amount_group from y_lines
+  union all select entity, period, 'taxation', l, g from y_tax
+  union all select entity, period, 'tax_recoverable', -l, -g from y_tax
+  union all select p.entity, p.period, 'retained_earnings', e.l, e.g
+    from y_profit p join y_ends e on e.entity = p.entity and left(e.period, 4) < left(p.period, 4)
+  union all select p.entity, p.period, 'tax_recoverable', -e.top_l, -e.top_g
+    from y_profit p join y_ends e on e.entity = p.entity and left(e.period, 4) < left(p.period, 4) and e.top_l is not null
+),
+y_reserve as (
+  select entity, period, cast(sum(case when sl.sign_multiplier = -1 then -amount_group else amount_group end) as decimal(20,4)) as g
+  from y_parts p left join sl on sl.line_code = p.line_code group by all having abs(g) > 0.005
+),
+y_tb as (
+  select entity, period, line_code, sum(l) as l, sum(g) as g from (
+    select entity, period, line_code, amount_local as l, amount_group as g from y_parts where line_code is not null
+    union all select entity, period, 'translation_reserve', 0, g from y_reserve
+    union all select entity, period, 'net_profit', l, g from y_profit) group by all
+)
+select t.entity, t.period, t.line_code, sl.statement_type, cast(t.l as decimal(20,4)) as amount_local,
+       cast(t.g as decimal(20,4)) as amount_group, cast(b.g as decimal(20,4)) as prior_year_group
+from y_tb t left join sl on sl.line_code = t.line_code
+left join y_tb b on b.entity = t.entity and b.line_code = t.line_code
+     and b.period = (cast(left(t.period, 4) as int) - 1) || substr(t.period, 5)
+"""

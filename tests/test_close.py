@@ -31,6 +31,7 @@ CASES = [
     (q.entity_dimension, sql.ENTITY_DIMENSION_SQL),
     (q.statement_line_dimension, sql.STATEMENT_LINE_DIMENSION_SQL),
     (q.entity_trial_balance, sql.ENTITY_TRIAL_BALANCE_SQL),
+    (q.fiscal_year_close, sql.FISCAL_YEAR_CLOSE_SQL),
     (q.restated_close, sql.RESTATED_CLOSE_SQL),
     (q.intercompany_matching, sql.INTERCOMPANY_MATCHING_SQL),
 ]
