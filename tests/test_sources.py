@@ -10,6 +10,8 @@ import tempfile
 import zipfile
 from decimal import Decimal
 
+import pytest
+
 from ledgerloom.sources import exports, packs, workbooks
 
 MAIN = workbooks.MAIN_NS
@@ -129,3 +131,25 @@ def test_exports_in_mixed_encodings(spark):
         ("E1", "2025-01", "SFP", "cash"): Decimal("7.0000"),
         ("E3", "2025-01", "SFP", "réserve"): Decimal("4.0000"),
     }
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "utf-16", "utf-16-le", "utf-16-be", "latin-1"])
+def test_quoted_line_breaks_keep_their_amounts(spark, tmp_path, encoding):
+    # Made-up rows: the note before the amount runs over two lines and holds quotes.
+    note = '"first line\nsecond ""line"", é"'
+    text = "entity,note,period,line_code,amount_group\n" + "".join(f"E{i},{note},2025-01,cash,5\n" for i in range(50))
+    (tmp_path / "income [1] a+b.csv").write_bytes(text.encode(encoding))
+    rows = exports.read_exports(spark, str(tmp_path), {"SCI": "income [1] a+b"}).collect()
+    assert {(r.entity, r.line_code, r.amount) for r in rows} == {(f"E{i}", "cash", Decimal(5)) for i in range(50)}
+
+
+def test_large_exports_are_read_in_pieces(spark, tmp_path):
+    text = "entity,period,line_code,amount_group\n" + "".join(f"é{i % 7},2025-01,cash,1\n" for i in range(20000))
+    (tmp_path / "income.csv").write_bytes(text.encode("latin-1"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        rows = exports.read_exports(spark, str(tmp_path), {"SCI": "income"}).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sum(r.amount for r in rows) == 20000 and {r.entity for r in rows} == {f"é{i}" for i in range(7)}
