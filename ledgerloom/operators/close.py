@@ -361,11 +361,16 @@ class Close:
     The line-grain aggregate, which the tax, reserve, net-profit and balance
     branches all read, is materialised once (it is bounded by entities x periods x
     lines), so the ledger is scanned and shuffled once per close, not once per branch.
+
+    ``balances`` are the ledger's month-end balances if they are known already; with
+    ``after`` only later periods are closed.
     """
 
-    def __init__(self, tables, cfg: CloseConfig = DEFAULT):
+    def __init__(self, tables, cfg: CloseConfig = DEFAULT, balances: DataFrame | None = None, after: str | None = None):
         self.t = tables
         self.cfg = cfg
+        self.balances = balances
+        self.after = after
         self._stages: dict[str, DataFrame] = {}
 
     def _stage(self, name: str, build) -> DataFrame:
@@ -375,8 +380,9 @@ class Close:
 
     def translated(self) -> DataFrame:
         t = self.t
-        return self._stage("translated", lambda: translated_balances(
-            t.ledger_entries, t.account_map, t.line_catalogue, t.entity_register, t.fx_rates, self.cfg))
+        return self._stage("translated", lambda: translate(
+            ledger.ledger_balances(t.ledger_entries) if self.balances is None else self.balances,
+            t.account_map, t.line_catalogue, t.entity_register, t.fx_rates, self.cfg))
 
     def hold_balances(self) -> None:
         """Compute the account-month balances once, for runs that build many reports."""
@@ -394,9 +400,10 @@ class Close:
             t.accrual_overlay, t.account_map, t.line_catalogue, t.entity_register, t.fx_rates, self.cfg))
 
     def lines(self) -> DataFrame:
-        return self._stage(
-            "lines", lambda: materialize(line_grain(close_rows(self.translated(), self.descriptive(), self.accruals())))
-        )
+        rows = close_rows(self.translated(), self.descriptive(), self.accruals())
+        if self.after is not None:
+            rows = rows.filter(F.col("period") > self.after)
+        return self._stage("lines", lambda: materialize(line_grain(rows)))
 
     def tax(self) -> DataFrame:
         return self._stage("tax", lambda: computed_tax(self.lines(), self.t.tax_rates, self.cfg))

@@ -121,6 +121,28 @@ def ledger_balances(entries: DataFrame, by: Sequence[str] = (), through: Column
     )
 
 
+def balances_after(entries: DataFrame, opening: DataFrame, period: str) -> DataFrame:
+    """Balances as :func:`ledger_balances` gives them, for the months after ``period``
+    ('YYYY-MM') only, going on from ``opening`` (entity, account, amount_local), the balances
+    at its end. Only entries dated later are read."""
+    month = month_of_period(F.lit(period))
+    later = entries.filter(F.col("posting_date") > F.last_day(month))
+    clean = clean_ledger(later, ["gl_account_no", "posting_date", "amount"])
+    moved = monthly_movements(
+        clean.withColumnRenamed("gl_account_no", "account"),
+        ["entity", "account"],
+        {"amount_local": F.col("amount")},
+        F.trunc("posting_date", "month"),
+    )
+    start = opening.select("entity", "account", month.alias("month"), "amount_local")
+    balances = cumulative_balances(
+        moved.unionByName(start), ["entity", "account"], ["amount_local"], last_month(entries, "posting_date")
+    )
+    return balances.filter(F.col("month") > month).select(
+        "entity", "account", "period", "period_end", F.col("amount_local").cast(MONEY).alias("amount_local")
+    )
+
+
 def ledger_debit_credit_balances(entries: DataFrame) -> DataFrame:
     """Cumulative debits and credits per (entity, period) from each entity's first
     posting month to the last posting month overall."""

@@ -1,10 +1,10 @@
 """Restating the close after back-dated postings.
 
 Balances are cumulative, so one entry posted into an old month changes that month
-and every month after it. A restatement finds the earliest month touched by the
-entries of the latest extracts and rebuilds the close from that month onward; the
-result replaces exactly those periods of the published marts (dynamic partition
-overwrite), leaving earlier periods as published.
+and every month after it. Each close is stored by month: the account balances and the trial
+balance. A restatement finds the earliest month touched by the entries of the latest
+extracts, goes on from the stored balances of the month before, and replaces exactly the
+months from there on. Older entries are neither read nor summed again.
 """
 
 from __future__ import annotations
@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import period_of
-from ledgerloom.operators.ledger import dedupe_entries
+from ledgerloom.operators.close import Close
+from ledgerloom.operators.ledger import balances_after, dedupe_entries, ledger_balances
+from ledgerloom.session import materialize
+from ledgerloom.sources.stored import read_stored, replace_groups
+
+BALANCE_COLUMNS = ("entity", "account", "period", "amount_local")
+BALANCES = "entity string, account string, period string, amount_local decimal(20,4)"
 
 
 def latest_extract_start(entries: DataFrame) -> Column:
@@ -32,7 +38,27 @@ def earliest_affected_period(entries: DataFrame, since: Column) -> DataFrame:
     )
 
 
-def restated_rows(mart: DataFrame, affected: DataFrame) -> DataFrame:
-    """Rows of a rebuilt period-keyed mart from the earliest affected period on."""
-    start = affected.select(F.max("restated_from")).scalar()
-    return mart.filter(F.col("period") >= start).withColumn("restated_from", start)
+def store_close(tables, store: str) -> None:
+    """Close all months and store them under ``store``."""
+    _store(tables, materialize(ledger_balances(tables.ledger_entries).select(*BALANCE_COLUMNS, "period_end")), None, store)
+
+
+def restate(tables, store: str, start: str) -> DataFrame:
+    """Close the months from ``start`` ('YYYY-MM') on again, from the balances stored for the
+    month before, and replace them in ``store``. Returns their trial balance. Months that
+    passed without a close since the last stored one are closed as well."""
+    spark = tables.ledger_entries.sparkSession
+    held = read_stored(spark, f"{store}/account_balances", BALANCES)
+    before = held.where(F.col("period") < start).agg(F.max("period")).first()[0]
+    opening = held.where(F.col("period") == before)
+    balances = materialize(
+        balances_after(tables.ledger_entries, opening, before or "0001-01").select(*BALANCE_COLUMNS, "period_end")
+    )
+    return _store(tables, balances, before, store).where(F.col("period") >= start)
+
+
+def _store(tables, balances: DataFrame, after: str | None, store: str) -> DataFrame:
+    closed = materialize(Close(tables, balances=balances, after=after).trial_balance())
+    replace_groups(balances.select(*BALANCE_COLUMNS), f"{store}/account_balances", balances, ("period",))
+    replace_groups(closed, f"{store}/entity_trial_balance", closed, ("period",))
+    return read_stored(closed.sparkSession, f"{store}/entity_trial_balance", closed.schema)

@@ -6,6 +6,8 @@ Each function takes a SparkSession and the folder holding the tables
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ledgerloom.operators import dimensions as dims
 from ledgerloom.operators import fiscal_year, intercompany, ledger, reports, restatement
 from ledgerloom.operators.close import Close
 from ledgerloom.operators.ledger import last_month
+from ledgerloom.session import checkpoint_dir
 from ledgerloom.sources.tables import Tables
 
 
@@ -70,14 +73,21 @@ def fiscal_year_close(spark: SparkSession, folder: str, first_month: int = 1) ->
     return fiscal_year.fiscal_year_close(Tables(spark, folder), first_month)
 
 
-def restated_close(spark: SparkSession, folder: str, since: str | None = None) -> DataFrame:
-    """Entity trial balance rebuilt from the earliest month touched by entries loaded
-    since the last close (by default, the latest extract's month), to replace those
-    periods of the published mart."""
+def restated_close(spark: SparkSession, folder: str, since: str | None = None, store: str | None = None) -> DataFrame:
+    """Entity trial balance of the months restated after back-dated postings: from the
+    earliest month touched by entries loaded since the last close (by default, the latest
+    extract's month) on. They replace those months in the close kept in ``store``. Without a
+    store, the close as it stood before those entries is built first, in a new one."""
     t = Tables(spark, folder)
-    cutoff = restatement.latest_extract_start(t.ledger_entries) if since is None else F.to_timestamp(F.lit(since))
-    affected = restatement.earliest_affected_period(t.ledger_entries, cutoff)
-    return restatement.restated_rows(Close(t).trial_balance(), affected)
+    entries = t.ledger_entries
+    cutoff = restatement.latest_extract_start(entries) if since is None else F.to_timestamp(F.lit(since))
+    start = restatement.earliest_affected_period(entries, cutoff).first().restated_from
+    if store is None:
+        store = f"{checkpoint_dir(spark)}/close-{uuid.uuid4().hex}"
+        restatement.store_close(t.replaced(ledger_entries=entries.filter(F.col("loaded_at") < cutoff)), store)
+    if start is None:
+        return Close(t).trial_balance().filter("false").withColumn("restated_from", F.lit(None).cast("string"))
+    return restatement.restate(t, store, start).withColumn("restated_from", F.lit(start))
 
 
 def account_trial_balance(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,6 +47,12 @@ class Tables:
         self.folder = folder
         self._cache: dict[str, DataFrame] = {}
 
+    def replaced(self, **frames: DataFrame) -> Tables:
+        """The same tables with ``frames`` in place of those of their names."""
+        other = Tables(self.spark, self.folder)
+        other._cache = self._cache | frames
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_NAMES:
             raise AttributeError(name)

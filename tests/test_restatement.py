@@ -5,7 +5,11 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerloom.functions.expressions import period_of
+from ledgerloom.operators import restatement
 from ledgerloom.plans import close_queries as q
+from ledgerloom.sources.stored import read_stored
+from ledgerloom.sources.tables import Tables
 from tests.compare import rows_of
 
 
@@ -24,3 +28,18 @@ def test_restated_rows_follow_the_earliest_affected_month(spark, sf_dir, duck, s
     cols = full.columns
     assert rows_of([r.asDict() for r in got.select(*cols).collect()], cols, 4) == rows_of(
         [r.asDict() for r in full.collect()], cols, 4)
+
+
+def test_a_restated_store_equals_a_full_close(spark, small_dir, tmp_path):
+    store = str(tmp_path)
+    t = Tables(spark, small_dir)
+    months = [r.period for r in t.ledger_entries.select(period_of("posting_date").alias("period")).distinct().collect()]
+    cut = sorted(months)[-8]
+    # The ledger as it was before any entry of the last eight months, and none of them closed.
+    early = t.ledger_entries.filter(period_of("posting_date") < cut)
+    restatement.store_close(t.replaced(ledger_entries=early), store)
+    full = q.entity_trial_balance(spark, small_dir)
+    for start in (sorted(months)[-2], cut, cut):
+        restatement.restate(t, store, start)
+        stored = read_stored(spark, f"{store}/entity_trial_balance", full.schema)
+        assert stored.exceptAll(full).isEmpty() and full.exceptAll(stored).isEmpty()
