@@ -52,6 +52,19 @@ def budget_months(cells: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def pool_rules(rules: DataFrame) -> DataFrame:
+    """Which labels of which entities belong to a report line."""
+    return rules.filter("rule_type = 'POOL'").select(
+        F.trim("line_code").alias("line_code"), F.trim("entity").alias("entity"), F.trim("sheet_label").alias("label")
+    ).distinct()
+
+
+def line_months(months: DataFrame, rules: DataFrame) -> DataFrame:
+    """Budget of each report line per (path, line_code, period), for the month alone."""
+    pooled = months.join(pool_rules(rules), ["entity", "label"])
+    return pooled.groupBy("path", "line_code", "period").agg(F.sum("amount").alias("amount"))
+
+
 def group_budget_rows(cells: DataFrame, rules: DataFrame, catalogue: DataFrame, tolerance: int = 1) -> DataFrame:
     """Year-to-date group budget per workbook, report line and month.
 
@@ -62,15 +75,12 @@ def group_budget_rows(cells: DataFrame, rules: DataFrame, catalogue: DataFrame,
     does not tie.
     """
     months = budget_months(cells, rules)
-    pool = rules.filter("rule_type = 'POOL'").select(
-        F.trim("line_code").alias("line_code"), F.trim("entity").alias("entity"), F.trim("sheet_label").alias("label")
-    ).distinct()
-    income_pool = pool.filter(F.col("label") == TOTAL_INCOME).select("line_code", "entity")
+    income_pool = pool_rules(rules).filter(F.col("label") == TOTAL_INCOME).select("line_code", "entity")
     income_labels = dims.statement_lines(catalogue).filter(F.col("category_l1") == "INCOME").select(
         F.trim("line_label").alias("label")
     ).distinct()
     key = ["path", "line_code", "period"]
-    pooled = months.join(pool, ["entity", "label"]).groupBy(*key).agg(F.sum("amount").alias("budget"))
+    pooled = line_months(months, rules).withColumnRenamed("amount", "budget")
     detail = months.join(income_labels, "label", "left_semi").join(income_pool, "entity").groupBy(*key).agg(
         F.sum("amount").alias("detail")
     )

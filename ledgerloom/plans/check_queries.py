@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.operators import chart, checks, entities, fx_audit, ledger_health
+from ledgerloom.operators import chart, checks, entities, fx_audit, group_budget, ledger_health
 from ledgerloom.operators.close import Close
 from ledgerloom.sources.tables import Tables
 
@@ -46,7 +47,20 @@ def check_budget_ties(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_budget_ties(t.budget_lines, t.line_catalogue)
 
 
-def check_budget_cumulation(spark: SparkSession, folder: str) -> DataFrame:
+def check_budget_cumulation(spark: SparkSession, folder: str, budget: DataFrame | None = None) -> DataFrame:
+    """Group budget rows whose year-to-date figure is not that of the month before plus the
+    month as the workbook states it. ``budget`` (path, line_code, period,
+    amount_budget_group) is by default what the budget intake makes of the workbooks; give a
+    stored one to check what has become of it."""
+    t = Tables(spark, folder)
+    if budget is None:
+        budget = group_budget.group_budget_rows(t.budget_cells, t.budget_rules, t.line_catalogue)
+    to_date = budget.select("path", "line_code", "period", F.col("amount_budget_group").alias("amount"))
+    months = group_budget.line_months(group_budget.budget_months(t.budget_cells, t.budget_rules), t.budget_rules)
+    return checks.check_budget_cumulation(to_date, months, ["path", "line_code"])
+
+
+def budget_month_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Budget rows whose prior month is missing within the financial year."""
     return checks.budget_month_gaps(Tables(spark, folder).budget_lines)
 

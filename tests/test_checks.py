@@ -6,9 +6,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerloom.operators import group_budget
 from ledgerloom.plans import check_queries as q
 from ledgerloom.plans import check_sql as sql
+from ledgerloom.sources.tables import Tables
 from tests.compare import assert_same
 from tests.conftest import data_root, duck_for
 
@@ -49,3 +52,16 @@ def odd_duck():
 @pytest.mark.parametrize("job,reference", CASES, ids=IDS)
 def test_odd_rows_match_reference_sql(spark, odd_duck, job, reference):
     assert_same(job(spark, os.path.join(data_root(), "odd")), odd_duck.sql(reference))
+
+
+def test_a_planted_break_in_the_running_budget_is_found(spark, sf_dir):
+    t = Tables(spark, sf_dir)
+    budget = group_budget.group_budget_rows(t.budget_cells, t.budget_rules, t.line_catalogue).cache()
+    assert q.check_budget_cumulation(spark, sf_dir, budget).isEmpty()
+    one = budget.filter("month(to_date(period || '-01')) = 5 AND amount_budget_group <> 0").orderBy("path", "line_code").first()
+    planted = (F.col("path") == one.path) & (F.col("line_code") == one.line_code) & (F.col("period") == one.period)
+    amount = F.col("amount_budget_group") + F.when(planted, 40).otherwise(0)
+    found = q.check_budget_cumulation(spark, sf_dir, budget.withColumn("amount_budget_group", amount)).collect()
+    # The month itself is off, and so is the next one, which goes on from the true figure.
+    assert {(r.path, r.line_code, r.period[5:], int(r.difference)) for r in found} == {
+        (one.path, one.line_code, "05", 40), (one.path, one.line_code, "06", -40)}
