@@ -8,6 +8,8 @@ reads it, so a lost executor costs at most the stage that was running.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,23 @@ from ledgerloom.session import checkpoint_dir
 from ledgerloom.sources.tables import read_table
 
 
+# Columns of a document that stages use.
+FIELDS = ("doc_id", "text", "source", "n_chars")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def other_columns_aside(stage: Stage) -> Stage:
+    """Let ``stage`` see all columns that it does not use under neutral names, and give them
+    their own names back, so that none can clash with what the stage adds."""
+
+    @wraps(stage)
+    def guarded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        neutral = [name if name in FIELDS else f"other_{i}" for i, name in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*neutral), sf_dir).select(*neutral).toDF(*docs.columns)
+
+    return guarded
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the severity model, learned from the labelled ones, finds harmless."""
     grades = read_table(spark, f"{sf_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("grade"))
@@ -25,6 +44,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(score(F.col("text").cast("string")) < toxicity.REJECTED)
 
 
+@other_columns_aside
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-equal texts; a repeated row stays once."""
     groups = minhash_dedup.near_duplicates(docs)
@@ -36,6 +56,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return once.unionByName(rest.join(repeated, F.col("doc_id") == F.col("twice"), "left_semi").dropDuplicates(["doc_id"]))
 
 
+@other_columns_aside
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents without the passages that occur in several places. A character that
     lost a byte goes with the passage; ``n_chars`` follows the text; null texts stay null."""
@@ -48,6 +69,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.select(*docs.columns)
 
 
+@other_columns_aside
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix of sources takes, each as often as it takes them."""
     others = tuple(name for name in docs.columns if name != "doc_id")

@@ -27,6 +27,8 @@ HIDDEN = 16
 # Longer runs without a blank are read in pieces of this many bytes.
 PIECE_BYTES = 24
 SAMPLE_PER_LANGUAGE = 300
+# Documents that are looked at for each one wanted; some have no letters.
+SAMPLE_MARGIN = 4
 TRAINING_WORDS = 160_000
 _LETTER = regex.compile(r"\p{L}")
 _KNOWN_WORDS = 400_000
@@ -101,11 +103,23 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(-1, keepdims=True))
 
 
+def _cut(word: bytes) -> Iterator[bytes]:
+    """A word in pieces that begin and end with whole characters."""
+    at = 0
+    while len(word) - at > PIECE_BYTES:
+        end = at + PIECE_BYTES
+        while word[end] & 0xC0 == 0x80:
+            end -= 1
+        yield word[at:end]
+        at = end
+    yield word[at:]
+
+
 def pieces_of(text: str) -> list[bytes]:
     """The lower-case words of a text as bytes, long ones in pieces."""
     words = text.lower().encode("utf-8", "replace").split()
     if any(len(word) > PIECE_BYTES for word in words):
-        return [word[at : at + PIECE_BYTES] for word in words for at in range(0, len(word), PIECE_BYTES)]
+        return [piece for word in words for piece in _cut(word)]
     return words
 
 
@@ -156,10 +170,18 @@ def train(texts: list[tuple[str, str]], hidden: int = HIDDEN, total: int = TRAIN
 
 def learn_languages(docs: DataFrame, usable: Column, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
     """Train on at most ``per_language`` documents of each non-null ``lang`` among the rows
-    that ``usable`` admits, chosen by a hash of the id; None if there are none."""
+    that ``usable`` admits, chosen by a hash of the id; None if there are none.
+
+    Only documents whose hash is low enough for a few times as many are ordered, so that no
+    task gathers a language."""
+    counts = docs.where(usable & F.col("lang").isNotNull()).groupBy("lang").count().collect()
+    near = F.lit(False)
+    for lang, count in counts:
+        limit = min(1.0, SAMPLE_MARGIN * per_language / count)
+        near = near | ((F.col("lang") == lang) & (F.xxhash64("doc_id") <= int((1 << 63) * (2 * limit - 1)) - 1))
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
     rows = (
-        docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        docs.where(usable & near & F.col("text").rlike(r"\p{L}"))
         .select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
         .withColumn("place", F.row_number().over(by_hash))
         .where(F.col("place") <= per_language)

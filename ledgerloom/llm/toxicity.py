@@ -91,13 +91,16 @@ def _feature_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["feature", "grade", "n"])
 
 
-def learn_severity(docs: DataFrame, grades: DataFrame, per_grade: int = SAMPLE_PER_GRADE) -> SeverityModel:
+def learn_severity(
+    docs: DataFrame, grades: DataFrame, per_grade: int = SAMPLE_PER_GRADE, max_features: int = MAX_FEATURES
+) -> SeverityModel:
     """Fit a model on ``docs`` (doc_id, text) with ``grades`` (doc_id, grade from 0 up).
 
     At most ``per_grade`` labelled documents of each grade are used, chosen by a hash of
-    the id, and weighed so that each grade counts as often as it occurs. Null grades, ids
-    and texts are left out. With fewer than two grades the model finds everything
-    harmless."""
+    the id, and weighed so that each grade counts as often as it occurs. Of the features that
+    tell grades apart, the best ``max_features`` get a weight. Null grades, ids and texts are
+    left out, and other columns are ignored. With fewer than two grades the model finds
+    everything harmless."""
     known = grades.select(F.col("doc_id").alias("labelled_id"), F.col("grade").cast("int").alias("grade")).where(
         "labelled_id IS NOT NULL AND grade >= 0"
     )
@@ -114,7 +117,7 @@ def learn_severity(docs: DataFrame, grades: DataFrame, per_grade: int = SAMPLE_P
     by_hash = Window.partitionBy("grade").orderBy(F.xxhash64("labelled_id"), "labelled_id")
     chosen = known.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_grade).drop("place")
     sample = (
-        in_small_batches(docs).where(F.col("text").isNotNull())
+        in_small_batches(docs).select("doc_id", "text").where(F.col("text").isNotNull())
         .join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
         .select(F.col("text").cast("string"), "grade")
     )
@@ -138,7 +141,7 @@ def learn_severity(docs: DataFrame, grades: DataFrame, per_grade: int = SAMPLE_P
         row["feature"]
         for row in seen.where((F.col("worse") + F.col("harmless") >= MIN_DOCUMENTS) & (score >= MIN_DIFFERENCE))
         .orderBy(score.desc(), "feature")
-        .limit(MAX_FEATURES)
+        .limit(max_features)
         .collect()
     ]
     places = {feature: place for place, feature in enumerate(vocabulary)}
