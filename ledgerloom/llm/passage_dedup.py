@@ -149,8 +149,11 @@ def _settled(parsed: DataFrame, cores: DataFrame, place: list[str]) -> tuple[Dat
 
     The dictionary has one copy of each distinct phrase whose core occurs in other phrases
     too; phrases that are settled stay in it as partners of those that are not."""
-    # As a table of its own, so that Spark can split the join where a passage is very common.
-    again = materialize(cores.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core"))
+    again = cores.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    if cores is not parsed:
+        # As a table of its own, so that Spark can split the join where a passage is very
+        # common. Where both sides are one frame, its shuffle is reused instead.
+        again = materialize(again)
     candidates = materialize(parsed.join(again, "core", "left_semi"))
     distinct = materialize(
         candidates.groupBy("core", "full").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*place)).alias("copy"))
