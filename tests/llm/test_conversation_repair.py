@@ -54,7 +54,7 @@ ROWS = [
     (1, 0, "system", "Be kind."), (1, 1, "user", "Hi."), (1, 2, "assistant", "Hello!"),
     (2, None, "user", "One."), (2, 5, "user", "Two"), (2, 5, "user", "Two"), (2, 9, "tool", "Three."),
     (3, 1, None, None), (3, 1, "user", " \t\n"), (None, 4, "assistant", "Nobody asked."),
-]
+]
 
 
 def test_reports_and_repaired_turns(spark, monkeypatch):
