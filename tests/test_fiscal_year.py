@@ -18,14 +18,14 @@ POSTINGS = [
     (date(2024, 1, 15), "cash", 30), (date(2024, 1, 15), "sales", -30),
     (date(2024, 1, 20), "cash", -10), (date(2024, 1, 20), "rent", 10),
     (date(2025, 1, 3), "cash", 20), (date(2025, 1, 3), "sales", -20),
-]
+]
 LINES = {
     "cash": ("cash", "SFP", 1, "ASSETS"), "capital": ("share_capital", "SFP", -1, "EQUITY AND LIABILITIES"),
     "sales": ("revenue", "SCI", -1, "INCOME"), "rent": ("premises_costs", "SCI", 1, "EXPENSES"),
     "-1": ("taxation", "SCI", 1, "EXPENSES"), "-2": ("tax_recoverable", "SFP", 1, "ASSETS"),
     "-3": ("retained_earnings", "SFP", -1, "EQUITY AND LIABILITIES"), "-4": ("net_profit", "SFP", -1, "EQUITY AND LIABILITIES"),
     "-5": ("translation_reserve", "SFP", -1, "EQUITY AND LIABILITIES"),
-}
+}
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +52,7 @@ def tables(spark):
         fx_rates=frame([], "currency string, period string, rate_type string, rate_to_group decimal(16,10)"),
         tax_rates=frame([("E1", p, D("0.1")) for p in ("2023-12", "2024-01", "2024-12", "2025-01")],
                         "entity string, period string, tax_rate decimal(7,6)"),
-    )
+    )
 
 
 def figures(tables, first_month):
