@@ -37,70 +37,102 @@ WINDOW = 200
 # Windows in a phrase, at most: for whole texts, then for the dictionary. Each is a
 # multiple of the next, so that shorter phrases lie within longer ones.
 STEPS = (96, 16, 1)
-# Window starts that are hashed at a time, which bounds the memory for a long text.
+# Window starts of a long text that are hashed at a time, which bounds the memory for it.
 SEGMENT = 1 << 20
+# Bytes of shorter texts that are hashed together: few calls, and arrays that fit a cache.
+PACK = 1 << 17
 
 _PHRASE = "key long, first int, last int, core long, full long"
 
 
-def phrases(
-    data: np.ndarray, step: int, first: int, last: int, salt: int, with_full: bool = True
+def _cut(
+    data: np.ndarray, starts: np.ndarray, text: np.ndarray, low: np.ndarray, high: np.ndarray,
+    salts: np.ndarray, step: int, with_full: bool,
 ) -> dict[str, np.ndarray]:
-    """Phrases of up to ``step`` windows among the window starts ``first`` to ``last``.
-
-    ``salt`` tells texts apart where a phrase reaches over the end of its text: such a
-    phrase has no full bytes and equals no other. Without ``with_full`` only cores are
-    hashed, and ``full`` repeats them."""
-    found: dict[str, list[np.ndarray]] = {"first": [], "last": [], "core": [], "full": []}
+    """Phrases of up to ``step`` windows among the window starts ``starts`` of ``data``.
+
+    ``text`` numbers the text of each start; ``low`` and ``high`` are the edges of each text
+    in ``data``, and ``salts`` tells texts apart where a phrase reaches over such an edge:
+    it has no full bytes then and equals no other. Windows of different texts never share a
+    phrase, since a trigger lies inside its window."""
+    rolling = Rolling(data)
+    triggers = window_triggers(rolling, len(data), WINDOW)[starts]
+    group = (triggers - starts) // step
+    begins = np.flatnonzero(np.diff(triggers * WINDOW + group, prepend=-1))
+    first, last = starts[begins], starts[np.append(begins[1:], len(starts)) - 1]
+    text, group = text[begins], group[begins]
+    final = triggers[begins] - group * step
+    initial = final - step + 1
+    core = full = rolling.of(final, initial + WINDOW)
+    if with_full:
+        whole = (initial >= low[text]) & (final + WINDOW <= high[text])
+        alone = mixed((first - low[text]).astype(np.uint64) + salts[text])
+        covered = Rolling(data, 1).of(np.where(whole, initial, 0), np.where(whole, final + WINDOW, 0))
+        full = np.where(whole, covered, alone)
+    # Two phrases may cover the same bytes of a text from different triggers.
+    distance = mixed(group.astype(np.uint64) + np.uint64(1))
+    return {
+        "text": text, "first": first - low[text], "last": last - low[text],
+        "core": (core + distance).view(np.int64), "full": (full + distance).view(np.int64),
+    }
+
+
+def _phrases_of_long(data: bytes, first: int, last: int, salt: np.uint64, step: int, with_full: bool) -> Iterator[dict]:
+    """Phrases of one long text, a segment at a time."""
+    whole = np.frombuffer(data, np.uint8)
     for start in range(first, last + 1, SEGMENT):
         stop = min(last + 1, start + SEGMENT)
         # A phrase belongs to the segment in which it begins; look far enough to see it whole.
         low, high = max(first, start - 1), min(last + 1, stop + step)
         offset = max(0, low - step)
-        part = data[offset : high + WINDOW + step]
-        rolling = Rolling(part)
+        part = whole[offset : high + WINDOW + step]
         starts = np.arange(low - offset, high - offset)
-        triggers = window_triggers(rolling, len(part), WINDOW)[starts]
-        group = (triggers - starts) // step
-        begins = np.flatnonzero(np.diff(triggers * WINDOW + group, prepend=-1))
-        ends = np.append(begins[1:], len(starts)) - 1
-        own = (starts[begins] + offset >= start) & (starts[begins] + offset < stop)
-        begins, ends = begins[own], ends[own]
-        final = triggers[begins] - group[begins] * step
-        initial = final - step + 1
-        core = full = rolling.of(final, initial + WINDOW)
-        if with_full:
-            whole = (initial >= 0) & (final + WINDOW <= len(part))
-            alone = mixed((starts[begins] + offset).astype(np.uint64) + np.uint64(salt & 0xFFFFFFFFFFFFFFFF))
-            covered = Rolling(part, 1).of(np.where(whole, initial, 0), np.where(whole, final + WINDOW, 0))
-            full = np.where(whole, covered, alone)
-        found["first"].append(starts[begins] + offset)
-        found["last"].append(starts[ends] + offset)
-        # Two phrases may cover the same bytes of a text from different triggers.
-        distance = mixed(group[begins].astype(np.uint64) + np.uint64(1))
-        found["core"].append((core + distance).view(np.int64))
-        found["full"].append((full + distance).view(np.int64))
-    return {name: np.concatenate(parts) if parts else np.empty(0, np.int64) for name, parts in found.items()}
-
-
-def _table(parts: list[dict[str, np.ndarray]], **owners: list[int]) -> pd.DataFrame:
-    """The phrases of several texts as one frame, with the columns that name each text."""
-    sizes = [len(part["core"]) for part in parts]
-    columns = {name: np.repeat(np.array(values, np.int64), sizes) for name, values in owners.items()}
-    for name in ("first", "last", "core", "full"):
-        columns[name] = np.concatenate([part[name] for part in parts]) if parts else np.empty(0, np.int64)
-    return pd.DataFrame(columns)
+        salts = np.array([salt], np.uint64) + np.uint64(offset)
+        found = _cut(
+            part, starts, np.zeros(len(starts), np.int8), np.zeros(1, np.int64), np.array([len(part)]), salts, step, with_full
+        )
+        own = (found["first"] + offset >= start) & (found["first"] + offset < stop)
+        found = {name: values[own] for name, values in found.items()}
+        yield found | {"first": found["first"] + offset, "last": found["last"] + offset}
+
+
+def phrases(
+    texts: list[bytes], firsts: np.ndarray, lasts: np.ndarray, salts: np.ndarray, step: int, with_full: bool = True
+) -> dict[str, np.ndarray]:
+    """Phrases of up to ``step`` windows in each of ``texts``, among its window starts from
+    ``firsts`` to ``lasts``; ``text`` in the result is the text's place in the list.
+
+    Without ``with_full`` only cores are hashed, and ``full`` repeats them."""
+    sizes = np.array([len(data) for data in texts], np.int64)
+    salts = np.asarray(salts, np.int64).view(np.uint64)
+    short = np.flatnonzero(sizes <= SEGMENT)
+    parts = []
+    for chosen in np.split(short, np.flatnonzero(np.diff(np.cumsum(sizes[short]) // PACK)) + 1):
+        if not len(chosen):
+            continue
+        high = np.cumsum(sizes[chosen])
+        low = high - sizes[chosen]
+        text = np.repeat(np.arange(len(chosen)), sizes[chosen])
+        at = np.arange(high[-1])
+        starts = np.flatnonzero((at >= (low + firsts[chosen])[text]) & (at <= (low + lasts[chosen])[text]))
+        data = np.frombuffer(b"".join([texts[i] for i in chosen]), np.uint8)
+        found = _cut(data, starts, text[starts], low, high, salts[chosen], step, with_full)
+        parts.append(found | {"text": chosen[found["text"]]})
+    for i in np.flatnonzero(sizes > SEGMENT):
+        for found in _phrases_of_long(texts[i], int(firsts[i]), int(lasts[i]), salts[i], step, with_full):
+            parts.append(found | {"text": np.full(len(found["first"]), i)})
+    names = ("text", "first", "last", "core", "full")
+    return {name: np.concatenate([np.empty(0, np.int64), *[part[name] for part in parts]]) for name in names}
 
 
 def _parse(with_full: bool):
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in in_parts(frames, "data"):
             long_enough = frame[frame["data"].map(len) >= WINDOW]
-            parts = [
-                phrases(np.frombuffer(data, np.uint8), STEPS[0], 0, len(data) - WINDOW, key, with_full)
-                for key, data in zip(long_enough["key"], long_enough["data"])
-            ]
-            table = _table(parts, key=list(long_enough["key"]))
+            keys = long_enough["key"].to_numpy(np.int64)
+            lasts = long_enough["data"].map(len).to_numpy(np.int64) - WINDOW
+            found = phrases(list(long_enough["data"]), np.zeros_like(lasts), lasts, keys, STEPS[0], with_full)
+            table = pd.DataFrame({"key": keys[found.pop("text")], **found})
             yield table if with_full else table[["core"]]
 
     return parse
@@ -127,18 +159,23 @@ def _fragments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _reparse(step: int):
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in in_parts(frames, "data"):
-            parts = []
-            for row in frame.itertuples(index=False):
-                order = np.argsort(row.firsts)
-                firsts, lasts = np.asarray(row.firsts)[order] - row.at, np.asarray(row.lasts)[order] - row.at
-                found = phrases(np.frombuffer(row.data, np.uint8), step, firsts[0], lasts[-1], row.key + row.at)
-                # Shorter phrases never reach from one longer phrase into the next.
-                within = np.searchsorted(firsts, found["first"], "right") - 1
-                wanted = found["first"] <= lasts[within]
-                found = {name: values[wanted] for name, values in found.items()}
-                found["first"], found["last"] = found["first"] + row.at, found["last"] + row.at
-                parts.append(found)
-            yield _table(parts, key=list(frame["key"]), fragment=list(frame["fragment"]))
+            keys, at = frame["key"].to_numpy(np.int64), frame["at"].to_numpy(np.int64)
+            # The longer phrases of all fragments, in order; fragments are told apart by their number.
+            sizes = frame["firsts"].map(len).to_numpy(np.int64)
+            owner = np.repeat(np.arange(len(frame)), sizes)
+            firsts = np.concatenate([np.empty(0, np.int64), *frame["firsts"]]) - at[owner]
+            lasts = np.concatenate([np.empty(0, np.int64), *frame["lasts"]]) - at[owner]
+            order = np.lexsort((firsts, owner))
+            firsts, lasts = firsts[order], lasts[order]
+            end = np.cumsum(sizes)
+            found = phrases(list(frame["data"]), firsts[end - sizes], lasts[end - 1], keys + at, step)
+            # Shorter phrases never reach from one longer phrase into the next.
+            text = found.pop("text")
+            within = np.searchsorted((owner << 32) + firsts, (text << 32) + found["first"], "right") - 1
+            wanted = found["first"] <= lasts[within]
+            found |= {"first": found["first"] + at[text], "last": found["last"] + at[text]}
+            fragment = frame["fragment"].to_numpy(np.int64)
+            yield pd.DataFrame({"key": keys[text], **found, "fragment": fragment[text]})[wanted]
 
     return parse
 

@@ -56,9 +56,10 @@ class Rolling:
         return mixed((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
 
     def windows(self, length: int) -> np.ndarray:
-        """Hashes of all substrings of one length, by start."""
+        """Hashes of all substrings of one length, by start. Their bits are not spread: only
+        the upper half depends on every byte of the substring."""
         count = len(self._sums) - length
-        return mixed((self._sums[length:] - self._sums[:count]) * self._inverse[:count])
+        return (self._sums[length:] - self._sums[:count]) * self._inverse[:count]
 
 
 def window_triggers(rolling: Rolling, size: int, window: int) -> np.ndarray:
