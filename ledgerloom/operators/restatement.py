@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.expressions import period_of
-from ledgerloom.operators.close import Close
-from ledgerloom.operators.ledger import balances_after, dedupe_entries, ledger_balances
+from ledgerloom.config import DEFAULT, CloseConfig
+from ledgerloom.functions.expressions import is_reversed, money, period_of
+from ledgerloom.operators.close import Close, translate
+from ledgerloom.operators.ledger import balances_after, cumulative_balances, dedupe_entries, last_month, ledger_balances
 from ledgerloom.session import materialize
 from ledgerloom.sources.stored import read_stored, replace_groups
 
@@ -62,3 +63,56 @@ def _store(tables, balances: DataFrame, after: str | None, store: str) -> DataFr
     replace_groups(balances.select(*BALANCE_COLUMNS), f"{store}/account_balances", balances, ("period",))
     replace_groups(closed, f"{store}/entity_trial_balance", closed, ("period",))
     return read_stored(closed.sparkSession, f"{store}/entity_trial_balance", closed.schema)
+
+
+def restatement_impact(
+    entries: DataFrame,
+    account_map: DataFrame,
+    catalogue: DataFrame,
+    entities: DataFrame,
+    fx_rates: DataFrame,
+    close_days: int = 5,
+    cfg: CloseConfig = DEFAULT,
+) -> DataFrame:
+    """Statement lines whose balance today differs from the one that was closed.
+
+    A month closes at the end of the day ``close_days`` after its last day. An entry counts
+    today from the month it is dated in, and counted in the closes from the first month that
+    closed after it was loaded. So every entry moves two running balances, each once, and no
+    close has to be built again. An entry delivered again counts from its first delivery.
+    """
+    once = (
+        entries.filter(~is_reversed("reversed"))
+        .groupBy("entity", "entry_no", F.col("gl_account_no").alias("account"), "posting_date", "amount")
+        .agg(F.min("loaded_at").alias("loaded_at"))
+    )
+    dated = F.trunc("posting_date", "month")
+    known = F.greatest(dated, F.trunc(F.date_sub(F.to_date("loaded_at"), close_days), "month"))
+    moved = once.groupBy("entity", "account", dated.alias("dated"), known.alias("known")).agg(F.sum("amount").alias("amount"))
+    nothing = F.lit(0).cast(moved.schema["amount"].dataType)
+    steps = F.array(
+        F.struct(F.col("dated").alias("month"), F.col("amount").alias("amount_local"), nothing.alias("closed")),
+        F.struct(F.col("known").alias("month"), nothing.alias("amount_local"), F.col("amount").alias("closed")),
+    )
+    last = last_month(entries, "posting_date")
+    monthly = (
+        moved.select("entity", "account", F.inline(steps))
+        .filter(F.col("month") <= last)
+        .groupBy("entity", "account", "month")
+        .agg(F.sum("amount_local").alias("amount_local"), F.sum("closed").alias("closed"))
+    )
+    balances = cumulative_balances(monthly, ["entity", "account"], ["amount_local", "closed"], last)
+    balances = balances.withColumn("amount_local", money("amount_local")).withColumn("closed", money("closed"))
+    rows = translate(balances, account_map, catalogue, entities, fx_rates, cfg, keep=["closed"])
+    lines = rows.groupBy("entity", "period", "line_code").agg(
+        money(F.sum(F.col("closed") * F.col("sign_multiplier"))).alias("closed_local"),
+        money(F.sum("amount_presentation")).alias("current_local"),
+        F.max("rate").alias("rate"),
+    )
+    return (
+        lines.filter("closed_local <> current_local")
+        .withColumn("closed_group", money(F.col("closed_local") * F.col("rate")))
+        .withColumn("current_group", money(F.col("current_local") * F.col("rate")))
+        .withColumn("change_group", money(F.col("current_group") - F.col("closed_group")))
+        .drop("rate")
+    )

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import consolidation as cons
 from ledgerloom.operators import dimensions as dims
+from ledgerloom.operators import balance_bridge as bridge
 from ledgerloom.operators import fiscal_year, intercompany, ledger, reports, restatement
 from ledgerloom.operators.close import Close
 from ledgerloom.operators.ledger import last_month
-from ledgerloom.session import checkpoint_dir
+from ledgerloom.session import checkpoint_dir, materialize
 from ledgerloom.sources.tables import Tables
 
 
@@ -167,6 +168,35 @@ def intercompany_matching(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def intercompany_eliminations(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Journals that eliminate what group companies agree they owe each other. They replace
+    those of an earlier run among the journals kept in ``store``. Without a store, a new one
+    is made from the journals entered by hand."""
+    t = Tables(spark, folder)
+    eliminations = materialize(
+        intercompany.elimination_journals(intercompany_matching(spark, folder), t.entity_register)
+    )
+    if store is None:
+        store = f"{checkpoint_dir(spark)}/journals-{uuid.uuid4().hex}"
+        intercompany.store_journals(t.manual_journals, store)
+    intercompany.store_eliminations(eliminations, store)
+    return eliminations
+
+
+def restatement_impact(spark: SparkSession, folder: str, close_days: int = 5) -> DataFrame:
+    """Closed figures that back-dated postings have changed since, per entity, month and line."""
+    t = Tables(spark, folder)
+    return restatement.restatement_impact(
+        t.ledger_entries, t.account_map, t.line_catalogue, t.entity_register, t.fx_rates, close_days
+    )
+
+
+def balance_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement lines from opening to closing balance: postings, reclassified accounts, rates."""
+    t = Tables(spark, folder)
+    return bridge.balance_bridge(t.ledger_entries, t.account_map, t.line_catalogue, t.entity_register, t.fx_rates)
+
+
 def entity_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Entity register with a surrogate key."""
     return dims.entity_dimension(Tables(spark, folder).entity_register)

@@ -578,3 +578,82 @@ from y_tb t left join sl on sl.line_code = t.line_code
 left join y_tb b on b.entity = t.entity and b.line_code = t.line_code
      and b.period = (cast(left(t.period, 4) as int) - 1) || substr(t.period, 5)
 """
+
+# Two journal lines for every pair of fully consolidated companies whose sides agree in sign.
+INTERCOMPANY_ELIMINATIONS_SQL = "with matching as (" + INTERCOMPANY_MATCHING_SQL + """),
+agreed as (
+  select *, case when abs(receivable_group) < abs(payable_group) then receivable_group else payable_group end as amount
+  from matching
+  where receivable_group * payable_group > 0
+    and creditor in (select entity_code from entity_register where consolidation_method = 'Full')
+    and debtor in (select entity_code from entity_register where consolidation_method = 'Full')
+),
+lines as (
+  select *, 'intercompany_payable' as line_code, amount as debit from agreed
+  union all
+  select *, 'intercompany_receivable', -amount from agreed
+)
+select 'IC-' || period || '-' || md5(md5(creditor) || md5(debtor)) as journal_id, period, creditor, debtor, line_code,
+       'SFP' as statement_type, cast(greatest(debit, 0) as decimal(20,4)) as debit_group,
+       cast(greatest(-debit, 0) as decimal(20,4)) as credit_group
+from lines
+"""
+
+# Every month summed twice: from all entries, and from those loaded by its close.
+RESTATEMENT_IMPACT_SQL = CLOSE_STEPS_SQL + """
+, loads as (
+  select entity, entry_no, min(loaded_at at time zone 'UTC') as loaded_at from ledger_entries group by all
+),
+closed as (
+  select s.entity, s.account, s.period, sum(c.amount) as amount
+  from bal s
+  join clean c on c.entity = s.entity and c.account = s.account and c.posting_date <= s.period_end
+  join loads l on l.entity = c.entity and l.entry_no = c.entry_no and l.loaded_at < s.period_end + interval 6 day
+  group by all
+),
+lines as (
+  select s.entity, s.period, s.line_code, s.rate,
+         cast(sum(coalesce(c.amount, 0) * s.sgn) as decimal(20,4)) as closed_local,
+         cast(sum(s.amount_presentation) as decimal(20,4)) as current_local
+  from std_t s left join closed c on c.entity = s.entity and c.account = s.account and c.period = s.period
+  group by all
+)
+select entity, period, line_code, closed_local, current_local,
+       cast(closed_local * rate as decimal(20,4)) as closed_group,
+       cast(current_local * rate as decimal(20,4)) as current_group,
+       cast(cast(current_local * rate as decimal(20,4)) - cast(closed_local * rate as decimal(20,4)) as decimal(20,4))
+         as change_group
+from lines where closed_local <> current_local
+"""
+
+# Each account's balance beside the one of the month before, priced at both months' rates.
+BALANCE_BRIDGE_SQL = CLOSE_STEPS_SQL + """
+, pairs as (
+  select s.entity, s.line_code, s.period, coalesce(s.amount_group, 0) as closing, coalesce(s.rate, 0) as rate,
+         cast(coalesce(p.amount_local, 0) * s.sgn as decimal(20,4)) as held, s.amount_presentation,
+         coalesce(cast(case when e.functional_ccy = 'EUR' or s.line_code is null then 1
+                            when s.statement_type = 'SFP' then r.closing
+                            when s.statement_type = 'SCI' then r.average end as decimal(16,10)), 0) as old_rate
+  from std_t s
+  left join bal p on p.entity = s.entity and p.account = s.account and last_day(p.period_end + 1) = s.period_end
+  left join entity_register e on e.entity_code = s.entity
+  left join rp r on r.currency = e.functional_ccy
+       and r.period = strftime(date_trunc('month', s.period_end) - interval 1 month, '%Y-%m')
+),
+parts as (
+  select entity, line_code, period, 0 as opening, closing, (amount_presentation - held) * rate as postings,
+         held * (rate - old_rate) as exchange
+  from pairs
+  union all
+  select entity, line_code, strftime(period_end + 1, '%Y-%m'), coalesce(amount_group, 0), 0, 0, 0
+  from std_t where period < (select max(period) from std_t)
+),
+sums as (
+  select entity, line_code, period, sum(opening) as o, sum(postings) as p, sum(exchange) as x, sum(closing) as c
+  from parts group by all
+)
+select entity, line_code, period, cast(o as decimal(20,4)) as opening_group, cast(p as decimal(20,4)) as postings_group,
+       cast(c - o - p - x as decimal(20,4)) as reclassified_group, cast(x as decimal(20,4)) as exchange_group,
+       cast(c as decimal(20,4)) as closing_group
+from sums
+"""

@@ -34,6 +34,9 @@ CASES = [
     (q.fiscal_year_close, sql.FISCAL_YEAR_CLOSE_SQL),
     (q.restated_close, sql.RESTATED_CLOSE_SQL),
     (q.intercompany_matching, sql.INTERCOMPANY_MATCHING_SQL),
+    (q.intercompany_eliminations, sql.INTERCOMPANY_ELIMINATIONS_SQL),
+    (q.restatement_impact, sql.RESTATEMENT_IMPACT_SQL),
+    (q.balance_bridge, sql.BALANCE_BRIDGE_SQL),
 ]
 
 
