@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from ledgerloom.config import DEFAULT, CloseConfig
 from ledgerloom.functions.expressions import GROUP_MONEY, MONEY, is_posted, money, safe_ratio
 from ledgerloom.operators import dimensions as dims
+from ledgerloom.operators.close import translate
+from ledgerloom.operators.ledger import ledger_balances
 
 
 def elimination_entries(journals: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -143,6 +145,60 @@ def subconsolidation(
              "amount_presentation", "amount_group")
 
 
+def report_line_actuals(
+    translated: DataFrame, gl_accounts: DataFrame, catalogue: DataFrame, journals: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """SCI balances on the report lines that the chart gives their accounts, in the lines'
+    sign, with the already-signed manual adjustments: ``actual`` per (period, line_code).
+    Columns ``by`` of ``translated`` split it further; adjustments have NULL there."""
+    rl = dims.report_lines(catalogue)
+    chart = gl_accounts.filter(F.col("report_line_code").isNotNull()).select(
+        "entity", F.col("gl_account_no").alias("account"), "report_line_code"
+    ).distinct()
+    tb = (
+        translated.filter(F.col("statement_type") == "SCI")
+        .select(*by, "entity", "account", "period", "amount_group")
+        .join(chart, ["entity", "account"], "inner")
+        .withColumnRenamed("report_line_code", "line_code")
+    )
+    tb_lines = tb.join(F.broadcast(rl.select("line_code", "presentation_sign")), "line_code", "inner").select(
+        *by, "period", "line_code", (F.col("amount_group") * F.col("presentation_sign")).alias("amount")
+    )
+    adjustments = journals.filter(F.col("input_type") == "PL_ADJUSTMENT").select(
+        *[F.lit(None).cast(translated.schema[c].dataType).alias(c) for c in by],
+        "period", "line_code", F.col("amount_group").cast(GROUP_MONEY).alias("amount"),
+    ).join(F.broadcast(rl.select("line_code")), "line_code", "left_semi")
+    return tb_lines.unionByName(adjustments).groupBy(*by, "period", "line_code").agg(F.sum("amount").alias("actual"))
+
+
+def revenue_streams(
+    entries: DataFrame,
+    account_map: DataFrame,
+    catalogue: DataFrame,
+    entities: DataFrame,
+    fx_rates: DataFrame,
+    gl_accounts: DataFrame,
+    journals: DataFrame,
+    cfg: CloseConfig = DEFAULT,
+) -> DataFrame:
+    """The gross column of :func:`management_pl` by stream: the department on the entries.
+
+    Entries without a department and manual adjustments form the NULL stream. ``share`` is
+    the stream's part of its line in the month, NULL where the line is 0; streams of
+    opposite sign give shares below 0 or above 1. Streams of 0 are left out.
+    """
+    stream = F.trim("global_dimension_1_code")
+    named = entries.withColumn("stream", F.when(stream != "", stream))
+    balances = ledger_balances(named, by=["stream"])
+    translated = translate(balances, account_map, catalogue, entities, fx_rates, cfg, keep=["stream"])
+    actual = report_line_actuals(translated, gl_accounts, catalogue, journals, by=["stream"])
+    gross = money(F.sum("actual").over(Window.partitionBy("period", "line_code")))
+    amount = money("actual")
+    return actual.select(
+        "period", "line_code", "stream", amount.alias("amount"), safe_ratio(amount, gross).alias("share")
+    ).filter("amount <> 0")
+
+
 def management_pl(
     translated: DataFrame,
     gl_accounts: DataFrame,
@@ -161,22 +217,7 @@ def management_pl(
     budget, ratio NULL when the budget is NULL or 0; prior year is always NULL.
     """
     rl = dims.report_lines(catalogue)
-    chart = gl_accounts.filter(F.col("report_line_code").isNotNull()).select(
-        "entity", F.col("gl_account_no").alias("account"), "report_line_code"
-    ).distinct()
-    tb = (
-        translated.filter(F.col("statement_type") == "SCI")
-        .select("entity", "account", "period", "amount_group")
-        .join(chart, ["entity", "account"], "inner")
-        .withColumnRenamed("report_line_code", "line_code")
-    )
-    tb_lines = tb.join(F.broadcast(rl.select("line_code", "presentation_sign")), "line_code", "inner").select(
-        "period", "line_code", (F.col("amount_group") * F.col("presentation_sign")).alias("amount")
-    )
-    adjustments = journals.filter(F.col("input_type") == "PL_ADJUSTMENT").select(
-        "period", "line_code", F.col("amount_group").cast(GROUP_MONEY).alias("amount")
-    ).join(F.broadcast(rl.select("line_code")), "line_code", "left_semi")
-    actual = tb_lines.unionByName(adjustments).groupBy("period", "line_code").agg(F.sum("amount").alias("actual"))
+    actual = report_line_actuals(translated, gl_accounts, catalogue, journals)
     months = actual.select(F.sort_array(F.collect_set("period"))).scalar()
     grid = rl.select("line_code", "line_order", F.explode(months).alias("period"))
     known = entities.select(F.col("entity_code").alias("entity"))

@@ -160,6 +160,14 @@ def management_pl(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def revenue_streams(spark: SparkSession, folder: str) -> DataFrame:
+    """Management P&L lines by department, with each one's share of the line."""
+    t = Tables(spark, folder)
+    return cons.revenue_streams(
+        t.ledger_entries, t.account_map, t.line_catalogue, t.entity_register, t.fx_rates, t.gl_accounts, t.manual_journals
+    )
+
+
 def intercompany_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Receivables and payables between group companies, side by side per month."""
     t = Tables(spark, folder)

@@ -657,3 +657,36 @@ select entity, line_code, period, cast(o as decimal(20,4)) as opening_group, cas
        cast(c as decimal(20,4)) as closing_group
 from sums
 """
+
+# Management lines by department: every entry is priced in each later month.
+REVENUE_STREAMS_SQL = CLOSE_STEPS_SQL + """
+, departments as (
+  select distinct entity, entry_no, nullif(trim(global_dimension_1_code), '') as stream from ledger_entries
+),
+rl as (select line_code, presentation_sign from line_catalogue where catalogue = 'REPORT'),
+chart as (select distinct entity, gl_account_no, report_line_code from gl_accounts where report_line_code is not null),
+balances as (
+  select c.entity, c.account, s.m, d.stream, sum(c.amount) as amount
+  from clean c
+  join departments d on d.entity = c.entity and d.entry_no = c.entry_no
+  join spine s on c.posting_date <= last_day(s.m)
+  group by all
+),
+parts as (
+  select t.period, c.report_line_code as line_code, b.stream,
+         cast(b.amount * t.sgn * rl.presentation_sign as decimal(20,4)) * t.rate as amount
+  from std t
+  join balances b on b.entity = t.entity and b.account = t.account and last_day(b.m) = t.period_end
+  join chart c on c.entity = t.entity and c.gl_account_no = t.account
+  join rl on rl.line_code = c.report_line_code
+  where t.statement_type = 'SCI'
+  union all
+  select period, line_code, null, amount_group from manual_journals
+  where input_type = 'PL_ADJUSTMENT' and line_code in (select line_code from rl)
+),
+gross as (select period, line_code, cast(sum(amount) as decimal(20,4)) as gross from parts group by all),
+streams as (select period, line_code, stream, cast(sum(amount) as decimal(20,4)) as amount from parts group by all)
+select s.*, cast(s.amount as double) / nullif(cast(g.gross as double), 0) as share
+from streams s join gross g using (period, line_code)
+where s.amount <> 0
+"""

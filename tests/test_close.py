@@ -37,6 +37,7 @@ CASES = [
     (q.intercompany_eliminations, sql.INTERCOMPANY_ELIMINATIONS_SQL),
     (q.restatement_impact, sql.RESTATEMENT_IMPACT_SQL),
     (q.balance_bridge, sql.BALANCE_BRIDGE_SQL),
+    (q.revenue_streams, sql.REVENUE_STREAMS_SQL),
 ]
 
 

@@ -107,3 +107,12 @@ def test_eliminations_replace_earlier_ones_and_keep_journals_by_hand(spark, sf_d
     # Companies that no longer agree on anything leave no journals behind.
     intercompany.store_eliminations(first.limit(0), store)
     assert stored().exceptAll(by_hand).count() == 0 and by_hand.exceptAll(stored()).count() == 0
+
+
+def test_streams_add_up_to_the_management_lines(spark, sf_dir):
+    streams = close_queries.revenue_streams(spark, sf_dir).groupBy("period", "line_code").agg(F.sum("amount").alias("amount"))
+    lines = close_queries.management_pl(spark, sf_dir).select("period", "line_code", "gross")
+    both = lines.join(streams, ["period", "line_code"], "full")
+    assert streams.count() > 0
+    apart = F.abs(F.coalesce("gross", F.lit(0)) - F.coalesce("amount", F.lit(0)))
+    assert both.filter(apart > 0.01).count() == 0
