@@ -16,8 +16,9 @@ CLEAN_LEDGER_COLUMNS = ("entry_no", "entity", "posting_date", "gl_account_no", "
 
 
 def _source(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger extracts in ``folder``; each is a file, or a folder of part files of any name."""
     schema = Tables(spark, folder).ledger_entries.schema
-    return ls.ledger_stream(spark, folder, schema)
+    return ls.ledger_stream(spark, os.path.join(folder, "ledger_entries*.parquet"), schema, pattern="*")
 
 
 def streaming_entry_dedup(spark: SparkSession, folder: str) -> DataFrame:

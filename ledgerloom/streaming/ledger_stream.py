@@ -60,7 +60,10 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def ledger_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str = "ledger_entries*.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ledger extract files arriving in ``folder`` (names matching ``pattern``)."""
+    """Ledger extract files arriving in ``folder`` (names matching ``pattern``).
+
+    The pattern applies to files. Extracts that are folders of part files are read by a
+    ``folder`` with wildcards that match them, and the pattern ``*``."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -37,6 +37,25 @@ def test_matches_reference_sql(spark, folder_and_duck, job, reference):
     assert_same(job(spark, folder), con.sql(reference))
 
 
+@pytest.mark.parametrize("job,want", [
+    (q.streaming_account_movements, {("4000", "2025-01", -100.0, 1), ("4000", "2025-02", -70.0, 1), ("1000", "2025-02", 70.0, 1)}),
+], ids=["streaming_account_movements"])
+def test_table_of_several_part_files(spark, job, want):
+    # Made-up entries; the copy of the first lies in another part file.
+    rows = [(1, "4000", "2025-01-31", -100), (2, "4000", "2025-02-28", -70), (3, "1000", "2025-02-28", 70), (1, "4000", "2025-01-31", -100)]
+    entries = spark.createDataFrame(rows, "entry_no bigint, gl_account_no string, day string, value int").selectExpr(
+        "entry_no", "'E1' entity", "cast(day as date) posting_date", "gl_account_no", "cast(value as decimal(20,4)) amount",
+        "cast(greatest(value, 0) as decimal(20,4)) debit_amount", "cast(greatest(-value, 0) as decimal(20,4)) credit_amount",
+        "'' reversed", "timestamp'2025-03-01 00:00:00' loaded_at",
+    )
+    folder = tempfile.mkdtemp(prefix="extracts-parts-")
+    for part in (entries.limit(3), entries.where("entry_no = 1").limit(1)):
+        part.coalesce(1).write.mode("append").parquet(os.path.join(folder, "ledger_entries.parquet"))
+    found = job(spark, folder).collect()
+    got = [(r.gl_account_no, r.period, float(r.movement), r.entries) for r in found]
+    assert len(got) == len(want) and set(got) == want
+
+
 def _split_extracts(source: str, target: str, parts: int) -> list[str]:
     """Cut the ledger into extract files in loaded_at order; every copied row goes
     into the last file, so copies arrive batches after their original."""
