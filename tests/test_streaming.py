@@ -39,7 +39,8 @@ def test_matches_reference_sql(spark, folder_and_duck, job, reference):
 
 @pytest.mark.parametrize("job,want", [
     (q.streaming_account_movements, {("4000", "2025-01", -100.0, 1), ("4000", "2025-02", -70.0, 1), ("1000", "2025-02", 70.0, 1)}),
-], ids=["streaming_account_movements"])
+    (q.streaming_entry_dedup, {(1, "4000", -100.0), (2, "4000", -70.0), (3, "1000", 70.0)}),
+], ids=["streaming_account_movements", "streaming_entry_dedup"])
 def test_table_of_several_part_files(spark, job, want):
     # Made-up entries; the copy of the first lies in another part file.
     rows = [(1, "4000", "2025-01-31", -100), (2, "4000", "2025-02-28", -70), (3, "1000", "2025-02-28", 70), (1, "4000", "2025-01-31", -100)]
@@ -52,7 +53,10 @@ def test_table_of_several_part_files(spark, job, want):
     for part in (entries.limit(3), entries.where("entry_no = 1").limit(1)):
         part.coalesce(1).write.mode("append").parquet(os.path.join(folder, "ledger_entries.parquet"))
     found = job(spark, folder).collect()
-    got = [(r.gl_account_no, r.period, float(r.movement), r.entries) for r in found]
+    if job is q.streaming_entry_dedup:
+        got = [(r.entry_no, r.gl_account_no, float(r.amount)) for r in found]
+    else:
+        got = [(r.gl_account_no, r.period, float(r.movement), r.entries) for r in found]
     assert len(got) == len(want) and set(got) == want
 
 
