@@ -1,14 +1,17 @@
 """Main text of web pages.
 
-A page is read into blocks of text. Markup that declares its purpose settles most of them:
-menus, headers, footers, side bars, notices, adverts, forms and comments are left out, and
-where a page marks its article, only that counts. Pages without such a mark are compared
-with the page of the same host whose URL path is nearest: lines that stand in both, in
-the same order, belong to the site's template and are deleted.
+A page is read into blocks of text, and every page is compared with the page of the same
+host whose URL path is nearest: lines that stand in both, in the same order, belong to the
+site's template, unless the markup says otherwise. Menus, headers, footers, side bars,
+notices, adverts, forms and comments are left out even if no other page has them. An article
+that the page marks stays whole, since copies of an article share its text, but one that the
+near page repeats beside an article with text of its own, such as a standing
+recommendation, is part of the template too.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -74,25 +77,30 @@ class _Element(NamedTuple):
     purpose: int | None  # its number among the elements that a name gives a purpose
 
 
+class _Block(NamedTuple):
+    text: str
+    article: int  # number of the marked article around it, or 0
+    purposes: tuple[int, ...]  # the elements around it whose names declare another purpose
+
+
 class _Blocks(HTMLParser):
-    """Collects blocks of text: each with whether it lies inside a marked article, and the
-    elements around it whose names declare another purpose."""
+    """Collects blocks of text. Articles inside others count as parts of the outermost."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool, tuple[int, ...]]] = []
+        self.blocks: list[_Block] = []
         self.comments: set[int] = set()
         self.around_articles: set[int] = set()
         self._parts: list[str] = []
         self._open: list[_Element] = []
         self._purposes: list[int] = []
-        self._hidden = self._articles = self._named = 0
+        self._hidden = self._articles = self._outermost = self._named = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self._parts).split())
         self._parts = []
         if text:
-            self.blocks.append((text, self._articles > 0, tuple(self._purposes)))
+            self.blocks.append(_Block(text, self._outermost if self._articles else 0, tuple(self._purposes)))
 
     def _close(self, names: tuple[str, ...], limits: frozenset[str] | tuple[str, ...]) -> None:
         """Close the innermost open element of these names, and all inside it, unless one of
@@ -136,6 +144,7 @@ class _Blocks(HTMLParser):
             self.around_articles.update(self._purposes)
         self._open.append(_Element(tag, hidden, article, purpose))
         self._hidden += hidden
+        self._outermost += article and not self._articles
         self._articles += article
 
     def handle_endtag(self, tag: str) -> None:
@@ -150,35 +159,45 @@ class _Blocks(HTMLParser):
             self._parts.append(data)
 
 
-def _main_blocks(parser: _Blocks, blocks: list[tuple[str, bool, tuple[int, ...]]]) -> list[str]:
+def _main_blocks(parser: _Blocks, blocks: list[_Block]) -> list[_Block]:
     """``blocks`` without those that a name gives another purpose. A name is not believed if
     its element holds an article, or most of the text and no reader comments."""
     sizes: dict[int, int] = {}
-    for text, _, around in blocks:
-        for purpose in around:
-            sizes[purpose] = sizes.get(purpose, 0) + len(text)
-    half = sum(len(text) for text, _, _ in blocks) / 2
+    for block in blocks:
+        for purpose in block.purposes:
+            sizes[purpose] = sizes.get(purpose, 0) + len(block.text)
+    half = sum(len(block.text) for block in blocks) / 2
     believed = {p for p, size in sizes.items() if p in parser.comments or size <= half} - parser.around_articles
-    return [text for text, _, around in blocks if believed.isdisjoint(around)]
+    return [block for block in blocks if believed.isdisjoint(block.purposes)]
 
 
-def text_blocks(html: str | None) -> tuple[list[str], bool]:
-    """Blocks of text outside the parts that are left out, and whether the page marks its
-    article; if it does, only the article's blocks."""
+def _parsed(html: str | None) -> _Blocks:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    inside = _main_blocks(parser, [block for block in parser.blocks if block[1]])
-    return (inside, True) if inside else (_main_blocks(parser, parser.blocks), False)
+    return parser
 
 
-def shared_lines(own: Sequence[str], other: Sequence[str]) -> set[int]:
+def _candidates(html: str | None) -> list[_Block]:
+    """The blocks of the marked articles; all blocks where no article is marked."""
+    parser = _parsed(html)
+    return _main_blocks(parser, [block for block in parser.blocks if block.article]) or _main_blocks(parser, parser.blocks)
+
+
+def text_blocks(html: str | None) -> tuple[list[str], bool]:
+    """Blocks of text outside the parts that are left out, and whether the page marks its
+    article; if it does, only the article's blocks."""
+    blocks = _candidates(html)
+    return [block.text for block in blocks], any(block.article for block in blocks)
+
+
+def shared_lines(own: Sequence[int], other: Sequence[int]) -> set[int]:
     """Places in ``own`` of a longest common subsequence of lines with ``other``.
 
     One integer per line of ``own`` has a bit for each line of ``other``: clear where the
     subsequence grows by that line."""
-    where: dict[str, int] = {}
+    where: dict[int, int] = {}
     for at, line in enumerate(other):
         where[line] = where.get(line, 0) | 1 << at
     full = (1 << len(other)) - 1
@@ -199,29 +218,43 @@ def shared_lines(own: Sequence[str], other: Sequence[str]) -> set[int]:
     return found
 
 
-def without_template(own: Sequence[str], others: Sequence[Sequence[str] | None]) -> list[str]:
-    """``own`` without the lines that it shares with the nearest other page. A page with the
+def template_lines(own: Sequence[int], others: Sequence[Sequence[int] | None]) -> set[int]:
+    """Places of the lines that ``own`` shares with the nearest other page. A page with the
     same lines throughout is a copy and tells nothing about the template."""
     for other in others:
         if other is not None and list(other) != list(own):
-            shared = shared_lines(own, other)
-            return [line for at, line in enumerate(own) if at not in shared]
-    return list(own)
+            return shared_lines(own, other)
+    return set()
+
 
+def _fingerprints(blocks: list[_Block]) -> list[int]:
+    """A number for each line, equal for equal lines: pages are compared by these, so that
+    no text has to travel to its neighbours."""
+    digests = (hashlib.blake2b(block.text.encode("utf-8", "surrogatepass"), digest_size=8).digest() for block in blocks)
+    return [int.from_bytes(digest, "little", signed=True) for digest in digests]
 
-def _read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def own_text(html: str | None, others: Sequence[Sequence[int] | None]) -> str:
+    """Main text of a page, given the fingerprints of the lines of the pages near it."""
+    blocks = _candidates(html)
+    template = template_lines(_fingerprints(blocks), others)
+    own = [block for at, block in enumerate(blocks) if at not in template]
+    if any(block.article for block in blocks):
+        articles = {block.article for block in own}
+        own = [block for block in blocks if block.article in articles or not articles]
+    return "\n".join(block.text for block in own)
+
+
+def _compared_lines(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in in_parts(frames, "html"):
-        found = [text_blocks(html) for html in frame["html"]]
-        yield frame[["page_id", "url"]].assign(lines=[x[0] for x in found], marked=[x[1] for x in found])
+        parsers = map(_parsed, frame["html"])
+        yield frame[["key", "url"]].assign(lines=[_fingerprints(_main_blocks(p, p.blocks)) for p in parsers])
 
 
-def _compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        kept = [
-            without_template(own, [before, after])
-            for own, before, after in zip(frame["lines"], frame["lines_before"], frame["lines_after"])
-        ]
-        yield frame[["page_id", "url"]].assign(lines=kept)
+def _texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in in_parts(frames, "html"):
+        near = zip(frame["html"], frame["lines_before"], frame["lines_after"])
+        yield frame[["page_id", "url"]].assign(text=[own_text(html, others) for html, *others in near])
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -229,29 +262,24 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Blocks stand in page order, one per line, with single spaces inside. A null or empty
     page has the empty text. Rows that repeat are read each; a page without a URL is
-    compared with others without one."""
+    compared with others without one. ``pages`` is read twice: for the lines to compare, and
+    for the texts."""
     pages = in_small_batches(pages).select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    read = materialize(pages.mapInPandas(_read, "page_id long, url string, lines array<string>, marked boolean"))
-    marked = read.where("marked").select("page_id", "url", "lines")
+    pages = pages.withColumn("key", F.xxhash64("page_id", "url", "html"))
+    read = materialize(pages.mapInPandas(_compared_lines, "key long, url string, lines array<long>"))
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit(""))
     path = F.coalesce(F.regexp_extract("url", r"^\w+://[^/?#]*([^?#]*)", 1), F.lit(""))
-    others = read.where("NOT marked").select("page_id", "url", "lines", host.alias("host"), path.alias("path"))
-    placed = materialize(number_rows(others, [F.col("host"), F.col("path"), F.col("url"), F.col("page_id")], "place"))
+    with_text = read.where(F.size("lines") > 0).dropDuplicates(["key"])
+    placed = number_rows(with_text, [host, path, F.col("url"), F.col("key")], "place").select("key", host.alias("host"), "place", "lines")
 
     def neighbour(step: int, name: str) -> DataFrame:
-        return placed.select(
-            F.col("host").alias(f"host_{name}"),
-            (F.col("place") + step).alias(f"place_{name}"),
-            F.col("lines").alias(f"lines_{name}"),
-        )
+        return placed.select("host", (F.col("place") + step).alias("place"), F.col("lines").alias(f"lines_{name}"))
 
-    beside = placed
+    near = placed.select("key", "host", "place")
     for step, name in ((1, "before"), (-1, "after")):
-        beside = beside.join(
-            neighbour(step, name), (F.col("place") == F.col(f"place_{name}")) & (F.col("host") == F.col(f"host_{name}")), "left"
-        )
-    compared = beside.select("page_id", "url", "lines", "lines_before", "lines_after").mapInPandas(
-        _compared, "page_id long, url string, lines array<string>"
+        near = near.join(neighbour(step, name), ["host", "place"], "left")
+    compared = pages.join(near.select("key", "lines_before", "lines_after"), "key", "left").select(
+        "page_id", "url", "html", "lines_before", "lines_after"
     )
-    text = F.array_join("lines", "\n")
-    return marked.unionByName(compared).select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+    texts = compared.mapInPandas(_texts, "page_id long, url string, text string")
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -64,6 +64,17 @@ def test_pages_with_only_a_teaser_are_compared(spark):
     assert {r.page_id: r.text for r in found} == {0: "One", 1: "Two"}
 
 
+def test_marked_articles_are_compared_with_the_near_page(spark):
+    # Made-up pages: a standing recommendation beside two stories, and one article on two pages.
+    def page(story):
+        return f"<body><article><h2>Our app</h2><p>Get it</p></article><article><h1>News</h1><p>{story}</p></article></body>"
+
+    pages = [(i, f"http://a.example/{i}", page(story)) for i, story in enumerate(["One", "Two"])]
+    pages += [(i, f"http://b.example/{i}", f"<p>{i}</p><article><p>Copied</p></article>") for i in (3, 4)]
+    found = page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {0: "News\nOne", 1: "News\nTwo", 3: "Copied", 4: "Copied"}
+
+
 def test_article_text_without_the_rest(spark):
     pages = [
         (1, "http://a.example/1", ARTICLE),
