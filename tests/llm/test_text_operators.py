@@ -100,10 +100,11 @@ def test_repeated_passages_equal_all_windows(spark, texts):
 
 
 def test_phrases_do_not_depend_on_the_segment(monkeypatch):
-    data = np.frombuffer(words(random.Random(5), 600).encode(), np.uint8)
-    whole = passage_dedup.phrases(data, 96, 0, len(data) - 200, 1)
+    data = words(random.Random(5), 600).encode()
+    windows = [data], np.array([0]), np.array([len(data) - 200]), np.array([1])
+    whole = passage_dedup.phrases(*windows, 96)
     monkeypatch.setattr(passage_dedup, "SEGMENT", 137)
-    parts = passage_dedup.phrases(data, 96, 0, len(data) - 200, 1)
+    parts = passage_dedup.phrases(*windows, 96)
     assert all((whole[name] == parts[name]).all() for name in whole)
 
 
