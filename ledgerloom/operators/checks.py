duplicate_entry_numbers: compare copies by row hashes

Symptom: the query shuffled more than four times the size of the ledger that it read.
Evidence: over 0.08 GB it wrote and read 354 MB of shuffle and took 268 CPU seconds a GB; every entry sent its least and its greatest whole row, after a sort of all rows.
Fix: each row is reduced to two 64-bit hashes before entries are grouped, so the group needs no sort and carries a few numbers; NULLs are hashed by their place. Different copies would count as identical only if both hashes agree.
Effect: at 1 GB of input CPU 562 -> 263 s, shuffle 3.50 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 35 -> 15 s, peak JVM execution memory of a task 671 -> 235 MB; at 6 GB of input CPU 2051 -> 1006 s, shuffle 21.26 -> 3.20 GB, spill 0.66 -> 0.00 GB, read 4.69 -> 4.69 GB, longest task 47 -> 27 s, peak JVM execution memory of a task 940 -> 369 MB; with hot keys, at 1 GB of input CPU 504 -> 323 s, shuffle 3.50 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 671 -> 235 MB.

@@ -66,14 +66,20 @@ def ledger_null_keys(entries: DataFrame, columns: Sequence[str] = DEFAULT_REQUIR
 
 def duplicate_entry_numbers(entries: DataFrame) -> DataFrame:
     """(entity, entry_no) groups with more than one row; identical when all copies
-    agree in every column (the least and greatest whole row are equal)."""
-    whole = F.struct(*[F.col(c) for c in entries.columns])
+    agree in every column.
+
+    Rows are compared by two 64-bit hashes, over the columns forwards and backwards, so
+    that a few numbers per entry are shuffled and not the rows. Hashes skip NULLs;
+    hashing where they stand keeps (NULL, 'a') apart from ('a', NULL)."""
+    values = [part for c in entries.columns for part in (F.col(c), F.col(c).isNull())]
+    hashed = entries.filter(F.col("entry_no").isNotNull()).select(
+        "entity", "entry_no", F.xxhash64(*values).alias("_forwards"), F.xxhash64(*reversed(values)).alias("_backwards")
+    )
+    alike = (F.min("_forwards") == F.max("_forwards")) & (F.min("_backwards") == F.max("_backwards"))
     return (
-        entries.filter(F.col("entry_no").isNotNull())
-        .groupBy("entity", "entry_no")
-        .agg(F.count(F.lit(1)).alias("rows"), F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
+        hashed.groupBy("entity", "entry_no")
+        .agg(F.count(F.lit(1)).alias("rows"), alike.alias("identical"))
         .filter(F.col("rows") > 1)
-        .select("entity", "entry_no", "rows", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
     )
 
 

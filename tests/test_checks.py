@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import group_budget
+from ledgerloom.operators import checks, group_budget
 from ledgerloom.plans import check_queries as q
 from ledgerloom.plans import check_sql as sql
 from ledgerloom.sources.tables import Tables
@@ -65,3 +65,17 @@ def test_a_planted_break_in_the_running_budget_is_found(spark, sf_dir):
     # The month itself is off, and so is the next one, which goes on from the true figure.
     assert {(r.path, r.line_code, r.period[5:], int(r.difference)) for r in found} == {
         (one.path, one.line_code, "05", 40), (one.path, one.line_code, "06", -40)}
+
+
+def test_repeated_entries_are_compared_without_shuffling_their_rows(spark):
+    # Made-up entries: copies, a text that moved to the next column, a NULL against a blank.
+    rows = [("E1", 1, "a", None), ("E1", 1, "a", None), ("E1", 2, "a", None), ("E1", 2, None, "a"),
+            ("E1", 3, "", "b"), ("E1", 3, None, "b"), (None, 4, None, None), (None, 4, None, None),
+            ("E1", None, "a", "b"), ("E1", None, "a", "b"), ("E1", 5, "a", "b"), ("E2", 5, "a", "b")]
+    entries = spark.createDataFrame(rows, "entity string, entry_no bigint, document_no string, description string")
+    found = checks.duplicate_entry_numbers(entries)
+    assert {tuple(r) for r in found.collect()} == {
+        ("E1", 1, 2, True), ("E1", 2, 2, False), ("E1", 3, 2, False), (None, 4, 2, True)}
+    # Whole rows can only be compared by an aggregate that sorts them first.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
